@@ -1,0 +1,3 @@
+-- Districts holding at least 1% of the clean listings, with their counts.
+WITH c AS (SELECT ville, quartier, count(*) AS listings FROM clean_listings GROUP BY 1, 2)
+SELECT ville, quartier, listings FROM c WHERE listings >= 0.01 * (SELECT count(*) FROM clean_listings)
