@@ -16,7 +16,8 @@ from immolake import schemas
 from immolake.operators import quality, star
 from immolake.operators.cleaning import with_row_tag
 from immolake.plans import pipelines
-from immolake.plans.inputs import clean_from_staging, run_rules, staged_listings
+from immolake.plans.incremental import IncrementalCleanTable, incremental_load
+from immolake.plans.inputs import clean_from_staging, run_rules, staged_listings, table_path
 from immolake.session import run_folder, shared_dir
 from immolake.sources import jdbc
 from immolake.sources.warehouse import Warehouse
@@ -114,6 +115,13 @@ def staging_purge(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([(before, after)], "staged_before bigint, staged_after bigint")
 
 
+def incremental_listing_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the staged records into a new clean table one extraction at a time, in time order."""
+    table = IncrementalCleanTable(spark, run_folder(spark, "incremental-clean"))
+    staged = spark.read.parquet(table_path(data_dir, "annonces_raw"))
+    return incremental_load(table, staged, run_rules(spark))
+
+
 JDBC_COLUMNS = ("annonce_id", "date_publication", "ville", "quartier", "prix_mad", "surface_m2", "prix_m2")
 
 
