@@ -92,11 +92,16 @@ class Star:
 def build_star(clean: DataFrame) -> Star:
     """The three dimensions and the fact, checkpointed so checks and writes reuse them."""
     dates = star.dim_date(clean).checkpoint(eager=True)
-    locations = star.dim_location(clean)
-    characteristics = star.dim_characteristics(clean)
+    locations = star.dim_location(clean).persist()
+    characteristics = star.dim_characteristics(clean).persist()
     fact = star.fact_listings(clean, locations, characteristics,
                               location_rows=locations.count(), characteristic_rows=characteristics.count())
-    return Star(dates, locations, characteristics, fact)
+    return Star(dates, locations, characteristics, fact.persist())
+
+
+def release_star(s: Star) -> None:
+    for part in (s.locations, s.characteristics, s.fact):
+        part.unpersist()
 
 
 def check_star(clean: DataFrame, s: Star) -> DataFrame:
@@ -175,6 +180,7 @@ def run_warehouse(wh: Warehouse, run_id: str | None = None, purge_staging: bool
         wh.reload(layout_fact(s.fact), "bi_schema", "fact_annonces",
                   sort_within=("date_key", "localisation_key", "caracteristique_key"))
         write_fact_file_bounds(wh)
+        release_star(s)
         rows_out = int(counts["actual"])
         if purge_staging:
             wh.truncate("staging", "stg_annonces")
