@@ -13,6 +13,7 @@ rounds.
 
 from __future__ import annotations
 
+import logging
 import unicodedata
 from collections.abc import Sequence
 
@@ -20,6 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from immolake.functions import strip_ws
+from immolake.session import materialize, run_folder
+
+log = logging.getLogger("immolake.similarity")
 
 # Lower-case Latin letters with diacritics; each folds to its base letter, the
 # first character of its canonical decomposition.
@@ -40,23 +44,38 @@ def star_links(records: DataFrame, key_sets: Sequence[Sequence[Column]], node: s
     return edges.distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 50) -> DataFrame:
-    """``(node, component)``: each node of ``edges`` labelled with the smallest node it reaches."""
+def connected_components(edges: DataFrame, max_rounds: int = 60) -> DataFrame:
+    """``(node, component)``: each node of ``edges`` labelled with the smallest node it reaches.
+
+    Each round takes the smallest label among a node and its neighbours, then
+    jumps pointers twice (a node adopts its label's label), which shortens
+    chains geometrically; rounds stop when no label changes.  Labels are
+    written to the shared folder every round, which keeps each round's plan
+    small and makes a round the unit of recomputation.
+    """
+    spark = edges.sparkSession
+    folder = run_folder(spark, "components")
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.distinct().checkpoint(eager=True)
+    both = materialize(both.distinct(), f"{folder}/edges")
     labels = both.groupBy(F.col("src").alias("node")).agg(F.least(F.min("dst"), F.first("src")).alias("label"))
-    labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        spread = both.join(labels.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(
-            F.min("label").alias("incoming"))
-        updated = labels.join(spread, "node", "left").select(
-            "node", F.least("label", F.coalesce("incoming", "label")).alias("label"),
-            (F.coalesce("incoming", F.col("label")) < F.col("label")).alias("_changed"))
-        updated = updated.checkpoint(eager=True)
-        changed = updated.filter("_changed").limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
+    labels = materialize(labels, f"{folder}/labels-0")
+    both = both.filter(F.col("src") != F.col("dst"))
+    rounds = 0
+    for rounds in range(1, max_rounds + 1):
+        incoming = both.join(labels.withColumnRenamed("node", "src"), "src").groupBy(
+            F.col("dst").alias("node")).agg(F.min("label").alias("incoming"))
+        step = labels.join(incoming, "node", "left").select(
+            "node", F.least("label", F.coalesce("incoming", "label")).alias("label"), F.col("label").alias("_old"))
+        step = materialize(step, f"{folder}/step-{rounds}")
+        for jump in range(2):
+            targets = step.select(F.col("node").alias("label"), F.col("label").alias("_jump"))
+            step = step.join(targets, "label", "left").select(
+                "node", F.least("label", F.coalesce("_jump", "label")).alias("label"), "_old")
+            step = materialize(step, f"{folder}/jump-{rounds}-{jump}")
+        labels = step.select("node", "label")
+        if step.filter(F.col("label") < F.col("_old")).isEmpty():
             break
+    log.info("connected components settled after %d rounds", rounds)
     return labels.select("node", F.col("label").alias("component"))
 
 
@@ -68,12 +87,18 @@ def fold_name(c: Column | str) -> Column:
     return F.btrim(folded, F.lit(" "))
 
 
-def near_duplicate_links(listings: DataFrame, price_step: float = 0.05, surface_step: float = 4.0) -> DataFrame:
-    """Links between listings with the same place, type, transaction and bedrooms and a
-    price and surface within about half a grid step.
+def near_duplicate_links(listings: DataFrame, price_step: float = 0.05, surface_step: float = 4.0,
+                         max_price_gap: float = 0.05, max_surface_gap: int = 2,
+                         min_title_overlap: float = 0.8) -> DataFrame:
+    """Links between listings that look like one property posted twice.
 
-    Price (on a log scale) and surface are quantised on two grids shifted by
-    half a step, so two close values share a cell on at least one grid.
+    Candidates share place, type, transaction and bedrooms, and fall in the
+    same cell of a price (log scale) and surface grid; two grids shifted by half
+    a step make close values share a cell on at least one.  Each candidate is
+    linked only to its cell's smallest id, and the link is kept when the pair
+    is close: prices within ``max_price_gap`` (relative), surfaces within
+    ``max_surface_gap`` m², and title word sets overlapping by at least
+    ``min_title_overlap`` (Jaccard).
     """
     base = [F.col("ville"), F.col("quartier"), F.col("type_bien"), F.col("transaction"), F.col("nb_chambres")]
     log_price = F.log(F.col("prix_mad").cast("double")) / F.lit(price_step)
@@ -84,7 +109,17 @@ def near_duplicate_links(listings: DataFrame, price_step: float = 0.05, surface_
             key_sets.append(base + [F.floor(log_price + dp), F.floor(surface + ds)])
     renamed = listings.withColumn("id", F.col("annonce_id")).withColumn(
         "transaction", F.coalesce(F.col("transaction"), F.lit("\u0000")))
-    return star_links(renamed, key_sets)
+    candidates = star_links(renamed, key_sets)
+    words = F.array_distinct(F.split(F.lower(F.coalesce(F.col("titre"), F.lit(""))), r"[^\p{L}\p{N}]+"))
+    attrs = listings.select(F.col("annonce_id"), F.col("prix_mad").cast("double").alias("p"),
+                            F.col("surface_m2").alias("s"), words.alias("w"))
+    a = attrs.select(*[F.col(c).alias(f"a_{c}") for c in attrs.columns])
+    b = attrs.select(*[F.col(c).alias(f"b_{c}") for c in attrs.columns])
+    pairs = candidates.join(a, F.col("src") == F.col("a_annonce_id")).join(b, F.col("dst") == F.col("b_annonce_id"))
+    overlap = F.size(F.array_intersect("a_w", "b_w")) / F.greatest(F.size(F.array_union("a_w", "b_w")), F.lit(1))
+    close = ((F.abs(F.col("a_p") - F.col("b_p")) <= F.lit(max_price_gap) * F.least("a_p", "b_p"))
+             & (F.abs(F.col("a_s") - F.col("b_s")) <= max_surface_gap) & (overlap >= min_title_overlap))
+    return pairs.filter(close).select("src", "dst")
 
 
 def district_spelling_clusters(spellings: DataFrame) -> DataFrame:

@@ -10,11 +10,17 @@ from pyspark.sql import SparkSession
 
 
 def build_session(app_name: str = "immolake", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """A session with the settings the jobs assume: UTC, AQE on, no web UI."""
+                  shuffle_partitions: int | None = None, driver_memory: str | None = "16g") -> SparkSession:
+    """A session with the settings the jobs assume: UTC, AQE on, no web UI.
+
+    ``driver_memory`` only takes effect when this call starts the JVM (in local
+    mode the driver's heap also holds every executor thread's work).
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     builder = (
         builder.config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
@@ -62,3 +68,13 @@ def local_path(path: str) -> str:
 
 def is_local_filesystem(path: str) -> bool:
     return path.startswith("file:") or path.startswith("/") or os.path.isabs(path)
+
+
+def materialize(df, folder: str):
+    """Write ``df`` as Parquet to ``folder`` (a new path under the shared folder) and read it back.
+
+    This cuts the lineage and the query plan: iterative jobs use it each round
+    so that planning time stays flat and a lost executor only redoes one round.
+    """
+    df.write.mode("overwrite").parquet(folder)
+    return df.sparkSession.read.parquet(folder)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import re
 import io
 import itertools
 import math
@@ -77,26 +78,34 @@ def test_connected_components_match_union_find(spark):
 
 def test_near_duplicate_links_against_all_pairs(spark):
     # Made-up listings: small price and surface edits of the same flat, and unrelated ones.
+    t = "Villa 4 pièces à vendre Agdal, Rabat, piscine jardin garage"
     rows = [
-        ("a", "RABAT", "Agdal", "Villa", "Vente", 1_000_000.0, 200, 4),
-        ("b", "RABAT", "Agdal", "Villa", "Vente", 1_010_000.0, 201, 4),
-        ("c", "RABAT", "Agdal", "Villa", "Vente", 1_500_000.0, 200, 4),
-        ("d", "RABAT", "Agdal", "Villa", None, 1_000_000.0, 200, 4),
-        ("e", "RABAT", "Agdal", "Villa", None, 1_001_000.0, 199, 4),
-        ("f", "FES", "Agdal", "Villa", "Vente", 1_000_000.0, 200, 4),
-        ("g", "RABAT", "Agdal", "Villa", "Vente", 1_000_000.0, 200, 5),
+        ("a", "RABAT", "Agdal", "Villa", "Vente", 1_000_000.0, 200, 4, t),
+        ("b", "RABAT", "Agdal", "Villa", "Vente", 1_010_000.0, 201, 4, t),
+        ("c", "RABAT", "Agdal", "Villa", "Vente", 1_500_000.0, 200, 4, t),
+        ("d", "RABAT", "Agdal", "Villa", None, 1_000_000.0, 200, 4, t),
+        ("e", "RABAT", "Agdal", "Villa", None, 1_001_000.0, 199, 4, t + " vue"),
+        ("f", "FES", "Agdal", "Villa", "Vente", 1_000_000.0, 200, 4, t),
+        ("g", "RABAT", "Agdal", "Villa", "Vente", 1_000_000.0, 200, 5, t),
+        ("h", "RABAT", "Agdal", "Villa", "Vente", 1_005_000.0, 200, 4, "Belle villa neuve"),
     ]
     cols = "annonce_id string, ville string, quartier string, type_bien string, transaction string, " \
-           "prix_mad double, surface_m2 int, nb_chambres int"
+           "prix_mad double, surface_m2 int, nb_chambres int, titre string"
     df = spark.createDataFrame(rows, cols)
     links = {tuple(sorted((r["src"], r["dst"]))) for r in similarity.near_duplicate_links(df).collect()}
+
+    def words(text):
+        return set(w for w in re.split(r"[^\w]+", text.lower()) if w) | {""} if text else {""}
+
     close = set()
     for x, y in itertools.combinations(rows, 2):
         same = x[1:5] == y[1:5] and x[7] == y[7]
-        if same and abs(math.log(x[5] / y[5])) < 0.025 and abs(x[6] - y[6]) <= 2:
+        wx, wy = words(x[8]), words(y[8])
+        jaccard = len(wx & wy) / len(wx | wy)
+        if same and abs(x[5] - y[5]) <= 0.05 * min(x[5], y[5]) and abs(x[6] - y[6]) <= 2 and jaccard >= 0.8:
             close.add(tuple(sorted((x[0], y[0]))))
-    assert close <= links
-    assert links <= {("a", "b"), ("d", "e")}
+    assert links <= close
+    assert ("a", "b") in links and ("d", "e") in links
 
 
 def test_feed_manifest_and_declared_counts(spark, data_root):
