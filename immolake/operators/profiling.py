@@ -144,3 +144,25 @@ __all__ = [
     "DELIVERY_ORDER", "city_spellings", "duplicates", "extraction_scorecard", "null_profile",
     "parse_failures", "price_changes", "publication_lag", "reasons",
 ]
+
+
+def listing_lifetime(staged: DataFrame, clean: DataFrame, rules: ListingRules) -> DataFrame:
+    """How long listings stay on the market, per city and property type.
+
+    A listing's life runs from the first to the last weekly extraction that
+    delivers its id; ids are aggregated first (one row per id), then joined to
+    their clean row for the city and type.
+    """
+    ids = null_tokens(F.col("annonce_id"), rules.null_tokens)
+    spans = (staged.select(ids.alias("annonce_id"), "date_extraction").filter(F.col("annonce_id").isNotNull())
+             .groupBy("annonce_id").agg(F.min("date_extraction").alias("_first"), F.max("date_extraction").alias("_last"),
+                                        F.countDistinct("date_extraction").alias("_seen")))
+    weeks = F.datediff(F.to_date("_last"), F.to_date("_first")) / 7.0
+    joined = clean.select("annonce_id", "ville", "type_bien").join(spans, "annonce_id")
+    return joined.groupBy("ville", "type_bien").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.avg(weeks).alias("avg_weeks_listed"),
+        F.max(weeks).alias("max_weeks_listed"),
+        (F.count_if(F.col("_seen") == 1) / F.count(F.lit(1))).alias("share_seen_once"),
+        F.avg("_seen").alias("avg_extractions"),
+    )

@@ -186,3 +186,9 @@ def _per_view_visuals(tagged: DataFrame) -> dict[str, DataFrame]:
         "trends.monthly_growth": growth.monthly_growth(tagged, by=v),
         "trends.quarter_comparison": growth.period_comparison(tagged, by=v),
     }
+
+
+def listing_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weeks between a listing's first and last weekly extraction, per city and type."""
+    staged = staged_listings(spark, data_dir)
+    return profiling.listing_lifetime(staged, clean_from_staging(spark, data_dir), run_rules(spark))

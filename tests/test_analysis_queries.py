@@ -13,7 +13,7 @@ QUERIES = [
     "median_price_m2_by_city", "price_m2_outliers_by_city", "approx_top_districts",
     "staging_null_profile", "staging_parse_failures", "staging_duplicates", "publication_lag_profile",
     "city_spelling_variants", "clean_rejects_by_reason", "batch_quality_scorecard",
-    "listing_price_changes", "saved_filter_kpis",
+    "listing_price_changes", "saved_filter_kpis", "listing_lifetime",
 ]
 
 
