@@ -10,7 +10,7 @@ from immolake.schemas import CLEAN_MONEY_COLUMNS, CLEAN_TEXT_LIMITS
 
 def _df(spark):
     rows = [("a1", "RABAT", "Agdal", 100.0), ("a2", None, "Agdal", 2e10), ("a2", "FES", None, 5.0),
-            (None, "FES", "Hay", 1.234), ("x" * 51, "FES", "Hay", 9999999999.994)]
+            (None, "FES", "Hay", 1.234), ("x" * 51, "FES", "Hay", 9999999999.996)]
     return spark.createDataFrame(rows, "annonce_id string, ville string, quartier string, prix_mad double")
 
 
