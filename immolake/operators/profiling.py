@@ -29,7 +29,12 @@ def _stack(df: DataFrame, names: Sequence[str], fields: Sequence[str]) -> DataFr
 
 def null_profile(staged: DataFrame, columns: Sequence[str] = LISTING_COLUMNS,
                  tokens: Sequence[str] = ("[null]", "nan")) -> DataFrame:
-    """Per column: NULL cells, token cells, blank cells and distinct non-NULL values."""
+    """Per column: NULL cells, token cells, blank cells and distinct non-NULL values.
+
+    The counts are one aggregation pass; the distinct values come from the
+    cells unpivoted to ``(column, value)`` and de-duplicated by a partially
+    aggregated grouping, instead of one distinct aggregate per column.
+    """
     aggs = []
     for c in columns:
         col = F.col(c)
@@ -37,11 +42,15 @@ def null_profile(staged: DataFrame, columns: Sequence[str] = LISTING_COLUMNS,
             F.count_if(col.isNull()).alias(f"{c}__nulls"),
             F.count_if(col.isin(list(tokens))).alias(f"{c}__tokens"),
             F.count_if(is_blank(col)).alias(f"{c}__blanks"),
-            F.countDistinct(col).alias(f"{c}__distinct_values"),
         ]
-    one = staged.agg(*aggs)
-    out = _stack(one, columns, ["nulls", "tokens", "blanks", "distinct_values"])
-    return out.select("column_name", *[F.col(f).cast("long") for f in ["nulls", "tokens", "blanks", "distinct_values"]])
+    counts = _stack(staged.agg(*aggs), columns, ["nulls", "tokens", "blanks"])
+    cells = staged.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns
+    ])).alias("cell")).select("cell.column_name", "cell.value").filter(F.col("value").isNotNull())
+    distinct = cells.distinct().groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values"))
+    out = counts.join(distinct, "column_name", "left")
+    return out.select("column_name", *[F.coalesce(F.col(f), F.lit(0)).cast("long").alias(f)
+                                       for f in ["nulls", "tokens", "blanks", "distinct_values"]])
 
 
 def parse_failures(staged: DataFrame, rules: ListingRules) -> DataFrame:
