@@ -164,9 +164,9 @@ def run_warehouse(wh: Warehouse, run_id: str | None = None, purge_staging: bool
     rows_in = None
     try:
         clean = wh.read("clean", "cls_annonces")
-        if clean.isEmpty():
-            raise EmptyInput("the clean table is empty; the warehouse was left untouched")
         rows_in = clean.count()
+        if rows_in == 0:
+            raise EmptyInput("the clean table is empty; the warehouse was left untouched")
         quality.require_clean(quality.check_not_null(clean, STAR_REQUIRED))
         s = build_star(clean)
         quality.require_clean(check_star(clean, s))
