@@ -70,7 +70,7 @@ def approx_distinct_listings_by_city(spark: SparkSession, data_dir: str) -> Data
 
 
 def approx_top_districts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sketches.heavy_hitters(clean_from_staging(spark, data_dir), ["ville", "quartier"], 0.01, 0.001)
+    return sketches.heavy_hitters_sketch(clean_from_staging(spark, data_dir), ["ville", "quartier"], 0.01, 0.001)
 
 
 def staging_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:

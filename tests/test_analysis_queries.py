@@ -10,7 +10,7 @@ from tests.helpers import assert_same, duck
 
 QUERIES = [
     "monthly_growth", "monthly_growth_by_city", "period_comparison", "yoy_price_m2_by_city_type",
-    "median_price_m2_by_city", "price_m2_outliers_by_city", "approx_top_districts",
+    "median_price_m2_by_city", "price_m2_outliers_by_city",
     "staging_null_profile", "staging_parse_failures", "staging_duplicates", "publication_lag_profile",
     "city_spelling_variants", "clean_rejects_by_reason", "batch_quality_scorecard",
     "listing_price_changes", "saved_filter_kpis", "listing_lifetime",
@@ -31,3 +31,17 @@ def test_odd_rows(spark, odd_dir, name):
     result = getattr(analysis_jobs, name)(spark, odd_dir).toPandas()
     expected = duck(odd_dir, reference_sql()[name], ("annonces_raw", "report_filters"))
     assert_same(result, expected, list(result.columns))
+
+
+def test_approx_top_districts_bounds(spark, sf001):
+    got = {(r["ville"], r["quartier"]): r["listings"]
+           for r in analysis_jobs.approx_top_districts(spark, sf001).collect()}
+    exact = duck(sf001, "WITH c AS (" + reference_sql()["clean_listings"] + ") "
+                 "SELECT ville, quartier, count(*) AS n FROM c GROUP BY 1, 2")
+    n = int(exact["n"].sum())
+    for rec in exact.itertuples(index=False):
+        key, count = (rec.ville, rec.quartier), int(rec.n)
+        if count >= 0.01 * n:
+            assert key in got
+        if key in got:
+            assert count >= 0.009 * n and abs(got[key] - count) <= 0.001 * n

@@ -83,3 +83,22 @@ def test_heavy_hitters(spark):
     df = spark.createDataFrame(rows, "k string")
     got = {r["k"]: r["listings"] for r in sketches.heavy_hitters(df, ["k"], 0.01).collect()}
     assert got == {"hot": 500}
+
+
+def test_heavy_hitter_sketch_bounds(spark):
+    rng = np.random.default_rng(11)
+    # Zipf-like keys plus a NULL key, spread over many partitions.
+    keys = [f"d{int(v)}" for v in rng.zipf(1.6, 60000) % 5000] + [None] * 900
+    df = spark.createDataFrame([(k, "X") for k in keys], "quartier string, ville string").repartition(16)
+    n = len(keys)
+    exact = {}
+    for k in keys:
+        exact[k] = exact.get(k, 0) + 1
+    got = {r["quartier"]: r["listings"] for r in
+           sketches.heavy_hitters_sketch(df, ["ville", "quartier"], 0.01, 0.001).collect()}
+    for k, c in exact.items():
+        if c >= 0.01 * n:
+            assert k in got
+        if k in got:
+            assert c >= 0.009 * n
+            assert c - 0.001 * n <= got[k] <= c
