@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from immolake.config import LISTING_COLUMNS, ListingRules
 from immolake.functions import is_blank, normalize_city, null_tokens, parse_date, parse_number
-from immolake.operators.cleaning import DELIVERY_ORDER, REJECT_REASONS, KEPT, label_rows
+from immolake.operators.cleaning import KEPT, REJECT_REASONS, label_rows
 
 NUMERIC_COLUMNS: tuple[str, ...] = ("prix", "surface", "nb_chambres", "nb_salles_bain", "etage", "annee_construction")
 
@@ -149,10 +149,6 @@ def price_changes(staged: DataFrame, rules: ListingRules) -> DataFrame:
     )
 
 
-__all__ = [
-    "DELIVERY_ORDER", "city_spellings", "duplicates", "extraction_scorecard", "null_profile",
-    "parse_failures", "price_changes", "publication_lag", "reasons",
-]
 
 
 def listing_lifetime(staged: DataFrame, clean: DataFrame, rules: ListingRules) -> DataFrame:

@@ -129,7 +129,6 @@ def dashboard_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     belongs to, and each visual is then a grouping by view.  Rows are
     ``(filter_id, page, visual, row)`` with the visual's row as JSON.
     """
-    from immolake.operators import reports
     from immolake.session import shared_dir
 
     shared_dir(spark)

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from immolake import schemas
 from immolake.operators import quality, star
-from immolake.operators.cleaning import with_row_tag
 from immolake.plans import pipelines
 from immolake.plans.incremental import IncrementalCleanTable, incremental_load
 from immolake.plans.inputs import clean_from_staging, run_rules, staged_listings, table_path
