@@ -19,18 +19,22 @@ def _sales(df: DataFrame) -> DataFrame:
 
 
 def monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-over-month growth of the listing count against the previous calendar month."""
     return growth.monthly_growth(clean_from_staging(spark, data_dir))
 
 
 def monthly_growth_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-over-month listing growth per city."""
     return growth.monthly_growth(clean_from_staging(spark, data_dir), by=["ville"])
 
 
 def period_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarter against the previous calendar quarter: counts and growth."""
     return growth.period_comparison(clean_from_staging(spark, data_dir))
 
 
 def yoy_price_m2_by_city_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-over-year change of the mean sale price per m² per city and type."""
     return growth.yoy_price_m2(clean_from_staging(spark, data_dir), ["ville", "type_bien"])
 
 
@@ -53,6 +57,7 @@ def price_m2_outliers_by_city(spark: SparkSession, data_dir: str, min_listings:
 
 
 def approx_price_m2_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quartiles and 90th percentile of sale price per m² per city."""
     sales = _sales(clean_from_staging(spark, data_dir))
     q = quantiles.approx_quantiles(sales, ["ville"], "prix_m2", {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p90": 0.9})
     return q.select("ville", F.col("n").alias("listings"), "p25", "p50", "p75", "p90")
@@ -70,26 +75,32 @@ def approx_distinct_listings_by_city(spark: SparkSession, data_dir: str) -> Data
 
 
 def approx_top_districts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Districts holding at least 1% of listings, counted in bounded memory."""
     return sketches.heavy_hitters_sketch(clean_from_staging(spark, data_dir), ["ville", "quartier"], 0.01, 0.001)
 
 
 def staging_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing, token, blank and distinct values per staged column."""
     return profiling.null_profile(staged_listings(spark, data_dir))
 
 
 def staging_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged values the cleaning rules cannot read, per column."""
     return profiling.parse_failures(staged_listings(spark, data_dir), run_rules(spark))
 
 
 def staging_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids delivered more than once and records delivered twice verbatim."""
     return profiling.duplicates(staged_listings(spark, data_dir).drop("row_tag"))
 
 
 def publication_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per extraction: unreadable, future and late publication dates."""
     return profiling.publication_lag(staged_listings(spark, data_dir), run_rules(spark))
 
 
 def city_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw city spellings and the normalised city each becomes."""
     return profiling.city_spellings(staged_listings(spark, data_dir), run_rules(spark))
 
 
@@ -108,10 +119,12 @@ def clean_rejects_by_reason(spark: SparkSession, data_dir: str, quarantine_path:
 
 
 def batch_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per extraction: staged rows, new ids, rows kept, share rejected."""
     return profiling.extraction_scorecard(staged_listings(spark, data_dir), run_rules(spark))
 
 
 def listing_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Asking-price changes between successive extractions of a listing."""
     return profiling.price_changes(staged_listings(spark, data_dir), run_rules(spark))
 
 

@@ -18,10 +18,12 @@ from immolake.sources.warehouse import Warehouse
 
 
 def feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered files' physical lines."""
     return read_table(spark, data_dir, "feed_lines")
 
 
 def feed_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sender's manifest of announced files."""
     return read_table(spark, data_dir, "feed_files")
 
 
@@ -38,10 +40,12 @@ def rejected_records_quarantine(spark: SparkSession, data_dir: str, quarantine_p
 
 
 def feed_manifest_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Announced files against delivered files: ok, missing or unannounced."""
     return feed.manifest_status(feed_manifest(spark, data_dir), feed_lines(spark, data_dir))
 
 
 def feed_file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declared record count against records found, per delivered file."""
     return feed.reconcile_declared(feed_manifest(spark, data_dir), feed_lines(spark, data_dir))
 
 

@@ -48,6 +48,7 @@ def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date dimension: one row per observed publication date."""
     return star.dim_date(clean_from_staging(spark, data_dir))
 
 
@@ -60,6 +61,7 @@ def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_characteristics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Characteristics junk dimension: one row per type, transaction, bands and year built."""
     shared_dir(spark)
     return star.dim_characteristics(clean_from_staging(spark, data_dir))
 
