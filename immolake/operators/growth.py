@@ -65,19 +65,25 @@ def monthly_growth(listings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def period_comparison(listings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Quarter N against the whole calendar quarter N-1, for quarters holding listings."""
-    idx = _quarter_index("annonce_annee", "annonce_trimestre")
+def period_comparison(listings: DataFrame, by: Sequence[str] = (), grain: str = "quarter") -> DataFrame:
+    """Period N against the whole calendar period N-1 (``month``, ``quarter`` or ``year``),
+    for periods holding listings."""
+    if grain == "month":
+        idx, per_year, part = _month_index("annonce_annee", "annonce_mois"), 12, "mois"
+    elif grain == "quarter":
+        idx, per_year, part = _quarter_index("annonce_annee", "annonce_trimestre"), 4, "trimestre"
+    elif grain == "year":
+        idx, per_year, part = F.col("annonce_annee"), 1, None
+    else:
+        raise ValueError(f"unknown grain {grain!r}")
     counts = listings.groupBy(*by, idx.alias("q")).agg(F.count(F.lit(1)).alias("listings"))
     prev = counts.select(*by, (F.col("q") + 1).alias("q"), F.col("listings").alias("prev_listings"))
     out = _join_on(counts, prev, [*by, "q"], "left").fillna(0, ["prev_listings"])
-    return out.select(
-        *by,
-        F.floor(F.col("q") / 4).cast("int").alias("annee"),
-        (F.col("q") % 4 + 1).cast("int").alias("trimestre"),
-        F.col("listings").cast("long"), F.col("prev_listings").cast("long"),
-        _growth().alias("growth"),
-    )
+    parts = [F.floor(F.col("q") / per_year).cast("int").alias("annee")]
+    if part:
+        parts.append((F.col("q") % per_year + 1).cast("int").alias(part))
+    return out.select(*by, *parts, F.col("listings").cast("long"), F.col("prev_listings").cast("long"),
+                      _growth().alias("growth"))
 
 
 def yoy_price_m2(listings: DataFrame, by: Sequence[str] = ("ville", "type_bien")) -> DataFrame:

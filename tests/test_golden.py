@@ -126,3 +126,12 @@ def test_monthly_growth_and_city_slice(clean):
 
 def test_all_listing_columns_are_strings():
     assert all(STAGING[c].dataType.simpleString() == "string" for c in LISTING_COLUMNS)
+
+
+def test_period_comparison_grains(clean):
+    years = {r["annee"]: (r["listings"], r["prev_listings"]) for r in growth.period_comparison(clean, grain="year").collect()}
+    assert years == {2024: (7, 0), 2026: (1, 0)}
+    quarters = {(r["annee"], r["trimestre"]): (r["listings"], r["growth"]) for r in growth.period_comparison(clean).collect()}
+    assert quarters == {(2024, 1): (5, 0.0), (2024, 2): (2, -0.6), (2026, 2): (1, 0.0)}
+    months = {(r["annee"], r["mois"]): r["prev_listings"] for r in growth.period_comparison(clean, grain="month").collect()}
+    assert months == {(2024, 1): 0, (2024, 2): 2, (2024, 4): 0, (2026, 5): 0}
