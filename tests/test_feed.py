@@ -80,3 +80,26 @@ def test_rejected_records(spark, folder):
         fields = next(csv.reader(io.StringIO(rec.raw, newline="")))
         assert rec.file_name not in expected_files
         assert len(fields) > 13 or len(fields) > len(brute_force(folder)[rec.file_name][0])
+
+
+def test_read_delivered_files_from_disk(spark, tmp_path):
+    # Made-up delivery: byte-order mark, reordered header, quoted line break,
+    # a blank line, a short record, a long record and CRLF line ends.
+    header = "prix,annonce_id,date_publication,titre,ville,quartier,type_bien,transaction,surface," \
+             "nb_chambres,nb_salles_bain,etage,annee_construction"
+    text = ("\ufeff" + header + "\r\n"
+            + '950000,X1,2025-01-02,"Villa, ""vue""\r\nmer",Rabat,Agdal,Villa,Vente,200,4,2,1,2010\r\n'
+            + "\r\n"
+            + "N/A,X2,2025-01-03,Studio,Fès,,Studio,Location,30\r\n"
+            + "1,X3,2025-01-04,t,Rabat,Agdal,Villa,Vente,200,4,2,1,2010,extra\r\n")
+    path = tmp_path / "incoming" / "delivery.csv"
+    path.parent.mkdir(parents=True)
+    path.write_bytes(text.encode("utf-8"))
+    lines = feed.read_delivered_files(spark, str(path))
+    rows = {r["annonce_id"]: r for r in feed.accepted_rows(lines, dt.datetime(2026, 1, 1)).collect()}
+    assert set(rows) == {"X1", "X2"}
+    assert rows["X1"]["titre"] == 'Villa, "vue"\nmer' and rows["X1"]["prix"] == "950000"
+    assert rows["X2"]["prix"] is None and rows["X2"]["quartier"] is None and rows["X2"]["etage"] is None
+    assert rows["X2"]["src_record"] == 2
+    rejected = feed.rejected(lines).collect()
+    assert [(r["reason"], r["src_record"]) for r in rejected] == [("extra_fields", 3)]
