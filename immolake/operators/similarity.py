@@ -44,37 +44,33 @@ def star_links(records: DataFrame, key_sets: Sequence[Sequence[Column]], node: s
     return edges.distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 60) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)``: each node of ``edges`` labelled with the smallest node it reaches.
 
-    Each round takes the smallest label among a node and its neighbours, then
-    jumps pointers twice (a node adopts its label's label), which shortens
-    chains geometrically; rounds stop when no label changes.  Labels are
-    written to the shared folder every round, which keeps each round's plan
-    small and makes a round the unit of recomputation.
+    Each round gives every node the smallest label among itself and its
+    neighbours, then lets it adopt its label's label, which shortens chains
+    geometrically; rounds go on until no label changes.  Labels are written to
+    the shared folder every round, which keeps each round's plan small and makes
+    a round the unit of recomputation.
     """
-    spark = edges.sparkSession
-    folder = run_folder(spark, "components")
+    folder = run_folder(edges.sparkSession, "components")
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = materialize(both.distinct(), f"{folder}/edges")
-    labels = both.groupBy(F.col("src").alias("node")).agg(F.least(F.min("dst"), F.first("src")).alias("label"))
-    labels = materialize(labels, f"{folder}/labels-0")
-    both = both.filter(F.col("src") != F.col("dst"))
+    labels = materialize(both.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("_low")).select(
+        "node", F.least("node", "_low").alias("label"), F.lit(True).alias("_changed")), f"{folder}/labels-0")
+    neighbours = both.filter(F.col("src") != F.col("dst"))
     rounds = 0
-    for rounds in range(1, max_rounds + 1):
-        incoming = both.join(labels.withColumnRenamed("node", "src"), "src").groupBy(
-            F.col("dst").alias("node")).agg(F.min("label").alias("incoming"))
-        step = labels.join(incoming, "node", "left").select(
-            "node", F.least("label", F.coalesce("incoming", "label")).alias("label"), F.col("label").alias("_old"))
-        step = materialize(step, f"{folder}/step-{rounds}")
-        for jump in range(2):
-            targets = step.select(F.col("node").alias("label"), F.col("label").alias("_jump"))
-            step = step.join(targets, "label", "left").select(
-                "node", F.least("label", F.coalesce("_jump", "label")).alias("label"), "_old")
-            step = materialize(step, f"{folder}/jump-{rounds}-{jump}")
-        labels = step.select("node", "label")
-        if step.filter(F.col("label") < F.col("_old")).isEmpty():
-            break
+    while not labels.filter("_changed").isEmpty():
+        rounds += 1
+        incoming = neighbours.join(labels.select(F.col("node").alias("src"), "label"), "src").groupBy(
+            F.col("dst").alias("node")).agg(F.min("label").alias("_incoming"))
+        lowered = materialize(labels.join(incoming, "node", "left").select(
+            "node", F.col("label").alias("_old"), F.least("label", "_incoming").alias("label")),
+            f"{folder}/lowered-{rounds}")
+        targets = lowered.select(F.col("node").alias("label"), F.col("label").alias("_jump"))
+        labels = materialize(lowered.join(targets, "label").select(
+            "node", F.least("label", "_jump").alias("label"), (F.least("label", "_jump") < F.col("_old")).alias("_changed")),
+            f"{folder}/labels-{rounds}")
     log.info("connected components settled after %d rounds", rounds)
     return labels.select("node", F.col("label").alias("component"))
 
