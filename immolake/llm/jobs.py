@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from immolake.llm import licences, simhash, urls
+from immolake.llm import language, licences, simhash, urls
 from immolake.plans.inputs import read_table
 
 # Listed sites: domains and sections that are kept out or let in.
@@ -25,3 +26,11 @@ def scan_document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of documents by SimHash."""
     return simhash.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from two thirds of the labelled ones; the rest measures accuracy."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang").withColumn(
+        "held_out", F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1)
+    model = language.train(documents.filter(~F.col("held_out")))
+    return language.predict(documents, model, keep=["doc_id", "held_out"])
