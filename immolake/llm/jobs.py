@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from immolake.llm import language, licences, simhash, urls
+from immolake.llm import decontaminate, language, licences, pieces, simhash, urls
 from immolake.plans.inputs import read_table
 
 # Listed sites: domains and sections that are kept out or let in.
@@ -34,3 +34,13 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
         "held_out", F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1)
     model = language.train(documents.filter(~F.col("held_out")))
     return language.predict(documents, model, keep=["doc_id", "held_out"])
+
+
+def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as piece ids, and whether they restore it exactly."""
+    return pieces.encode_and_restore(read_table(spark, data_dir, "documents"), pieces.read_vocabulary())
+
+
+def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents hold which benchmark item, exactly or edited."""
+    return decontaminate.benchmark_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
