@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from immolake.llm import decontaminate, language, licences, pieces, simhash, urls
+from immolake.llm import decontaminate, language, licences, pieces, repeats, simhash, urls
 from immolake.plans.inputs import read_table
 
 # Listed sites: domains and sections that are kept out or let in.
@@ -44,3 +44,8 @@ def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents hold which benchmark item, exactly or edited."""
     return decontaminate.benchmark_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def remove_repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 400-byte strings that occur more than once."""
+    return repeats.repeated_text(read_table(spark, data_dir, "documents"))
