@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from math import log
@@ -28,8 +29,10 @@ MODEL_FILE = "piece_bpe_32k.model"
 REMEMBERED = 200_000
 # Log-probability of spelling one character as bytes: worse than any sequence of pieces.
 SPELLED = -1e4
-# Texts can be cut at these places when no piece of the vocabulary crosses them.
-STRETCH = re.compile(r" *[^ \n]+|\n| +")
+UNREACHED = float("-inf")
+# Texts can be cut between letters and other characters, after spaces and around line
+# breaks, when no piece of the vocabulary crosses such a place.
+STRETCH = re.compile(r" *[^\W\d_¹²³¼½¾]+| *(?:[^\w \n]|[\d_¹²³¼½¾])+|\n| +")
 
 # (text, score) of each piece id; a byte piece has bytes, a control piece None.
 Vocabulary = tuple[tuple[str | bytes | None, float], ...]
@@ -69,31 +72,25 @@ class PieceCodec:
         for piece, i, score in texts:
             self.automaton.add_word(piece, (len(piece), i, score))
         self.automaton.make_automaton()
+        self.characters = {piece for piece, _, _ in texts if len(piece) == 1}
         self.cuts = all(STRETCH.fullmatch(piece) for piece, _, _ in texts)
         self.known: dict[str, bytes] = {}
 
     def segment(self, text: str) -> list[int]:
         """The ids of the best-scoring segmentation of ``text``."""
-        best, back = [0.0] + [-1e300] * len(text), [(1, -1)] * (len(text) + 1)
-        settled = 0
-
-        def settle(upto: int) -> None:
-            nonlocal settled
-            while settled < upto:
-                settled += 1
-                if best[settled - 1] + SPELLED > best[settled]:
-                    best[settled], back[settled] = best[settled - 1] + SPELLED, (1, -1)
-
-        for last, (length, piece, score) in self.automaton.iter(text):
+        best, back = [0.0] + [UNREACHED] * len(text), [(1, -1, 0.0)] * (len(text) + 1)
+        # Positions up to here have their final score; only characters without a piece need this.
+        settled = len(text) if self.characters.issuperset(text) else 0
+        for last, piece in self.automaton.iter(text):
             if settled < last:
-                settle(last)
-            total = best[last + 1 - length] + score
+                settled = self.spell(best, settled, last)
+            total = best[last + 1 - piece[0]] + piece[2]
             if total > best[last + 1]:
-                best[last + 1], back[last + 1] = total, (length, piece)
-        settle(len(text))
+                best[last + 1], back[last + 1] = total, piece
+        self.spell(best, settled, len(text))
         ids, at = [], len(text)
         while at:
-            length, piece = back[at]
+            length, piece, _ = back[at]
             if piece < 0:
                 ids += [self.byte_ids[b] for b in reversed(text[at - 1].encode())]
             else:
@@ -101,6 +98,14 @@ class PieceCodec:
             at -= length
         return ids[::-1]
 
+    @staticmethod
+    def spell(best: list[float], settled: int, upto: int) -> int:
+        """Reach the positions after ``settled`` that no piece ends at by spelling their character."""
+        for at in range(settled + 1, upto + 1):
+            if best[at] == UNREACHED:
+                best[at] = best[at - 1] + SPELLED
+        return upto
+
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as 32-bit integers; none for an empty text."""
         if not text:
@@ -109,7 +114,7 @@ class PieceCodec:
         for stretch in STRETCH.findall(" " + text) if self.cuts else [" " + text]:
             ids = known.get(stretch)
             if ids is None:
-                ids = np.array(self.segment(stretch), np.int32).tobytes()
+                ids = array("i", self.segment(stretch)).tobytes()
                 if len(stretch) < 64:
                     known[stretch] = ids
             parts.append(ids)
@@ -163,7 +168,10 @@ def decode_pieces(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = codec(shared.value)
         for batch in batches:
-            texts = [None if ids.values is None else decoder.decode(ids.values.to_pylist()) for ids in batch["piece_ids"]]
+            lists = batch["piece_ids"]
+            ids, ends = lists.values.to_numpy(), lists.offsets.to_pylist()
+            texts = [decoder.decode(ids[a:b].tolist()) if known else None
+                     for a, b, known in zip(ends, ends[1:], lists.is_valid().to_pylist())]
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in names), pa.array(texts, pa.string())],
                                              [*names, "decoded"])
 
