@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from immolake.llm import decontaminate, language, licences, pieces, repeats, simhash, urls
+from immolake.llm import decontaminate, language, licences, neighbours, pieces, repeats, simhash, urls
 from immolake.plans.inputs import read_table
 
 # Listed sites: domains and sections that are kept out or let in.
@@ -49,3 +49,8 @@ def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def remove_repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the 400-byte strings that occur more than once."""
     return repeats.repeated_text(read_table(spark, data_dir, "documents"))
+
+
+def find_similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth one."""
+    return neighbours.nearest_neighbours(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
