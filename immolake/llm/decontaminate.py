@@ -8,16 +8,17 @@ item, and Smith-Waterman alignment of their words scores the pair.
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from immolake.llm.words import words_of
+
 SEED_WORDS = 3
 # One seed is kept of so many neighbouring trigrams.
 SEED_WINDOW = 4
@@ -27,16 +28,13 @@ MIN_SCORE = 0.5
 # Benchmark words that are matched in one pass over the documents (and sent to every task).
 WORDS_PER_PASS = 2_000_000
 
-WORDS = re.compile(r"[^\W_]+")
-
-
 class ItemIndex:
     """Items as word numbers, and their trigrams as sorted codes."""
 
-    def __init__(self, items: list[tuple[int, str]]):
-        self.numbers: dict[str, int] = {}
+    def __init__(self, items: list[tuple[int, bytes]]):
+        self.numbers: dict[bytes, int] = {}
         self.ids = [i for i, _ in items]
-        self.words = [np.array([self.numbers.setdefault(w, len(self.numbers) + 1) for w in WORDS.findall(t.lower())],
+        self.words = [np.array([self.numbers.setdefault(w, len(self.numbers) + 1) for w in words_of(t)],
                                np.int64) for _, t in items]
         per_item = [self.grams(w) for w in self.words]
         self.codes = np.unique(np.concatenate([np.zeros(0, np.int64), *per_item]))
@@ -54,9 +52,9 @@ class ItemIndex:
             known &= words[i: i + n] > 0
         return np.where(known, code, -1)
 
-    def read(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def read(self, text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """A document's words as numbers (0: in no item), and where which item trigram starts."""
-        found = WORDS.findall(text)
+        found = words_of(text)
         words = np.fromiter(map(self.numbers.get, found, repeat(0)), np.int64, len(found))
         grams = self.grams(words)
         at = np.flatnonzero(grams >= 0)
@@ -74,7 +72,7 @@ class ItemIndex:
                 seeds[int(near[best])].add((item, first + best))
         self.seeds = {gram: sorted(places) for gram, places in seeds.items()}
 
-    def matches(self, text: str, min_score: float) -> list[tuple[int, float, int, int]]:
+    def matches(self, text: bytes, min_score: float) -> list[tuple[int, float, int, int]]:
         """``(item_id, score, first word, last word)`` of each item found in a lower-cased text, its best passage."""
         words, at, grams = self.read(text)
         starts = defaultdict(set)
@@ -120,11 +118,15 @@ def align(item: np.ndarray, passage: np.ndarray, offset: int = 0, least: float =
     return best
 
 
+def _lowered(text: str) -> Column:
+    return F.lower(text).cast("binary")
+
+
 def _indexes(benchmark: DataFrame) -> Iterator[ItemIndex]:
     """The items in blocks of bounded size; rows without an id or with fewer than ``SEED_WORDS`` words are left out."""
-    items = benchmark.filter(F.col("item_id").isNotNull() & F.col("text").isNotNull()).select("item_id", "text")
-    words = items.agg(F.sum(F.size(F.split("text", " ")))).first()[0] or 0
-    blocks = -(-words // WORDS_PER_PASS)
+    items = benchmark.filter(F.col("item_id").isNotNull() & F.col("text").isNotNull()).select("item_id", _lowered("text").alias("text"))
+    words = items.agg(F.sum(F.length("text") / 4)).first()[0] or 0
+    blocks = int(words // WORDS_PER_PASS) + 1
     for block in range(blocks):
         rows = items.filter(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).distinct().collect()
         if rows:
@@ -140,13 +142,13 @@ def _with_seeds(documents: DataFrame, index: ItemIndex):
         counts = np.zeros(len(shared.value.codes), np.int64)
         for batch in batches:
             for text in batch["text"]:
-                _, _, grams = shared.value.read(text.as_py() or "")
+                _, _, grams = shared.value.read(text.as_py() or b"")
                 np.add.at(counts, grams, 1)
         seen = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["gram", "n"])
 
     totals = np.zeros(len(index.codes), np.int64)
-    lowered = documents.select(F.lower("text").alias("text"))
+    lowered = documents.select(_lowered("text").alias("text"))
     for gram, n in lowered.mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n")).collect():
         totals[gram] = n
     index.choose_seeds(totals)
@@ -170,13 +172,13 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, min_score: float
         def match(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 rows = [(doc.as_py(), *hit) for doc, text in zip(batch["doc_id"], batch["text"])
-                        for hit in shared.value.matches(text.as_py() or "", min_score)]
+                        for hit in shared.value.matches(text.as_py() or b"", min_score)]
                 columns = list(zip(*rows)) or [()] * 5
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64(), pa.int32(), pa.int32()))],
                     ["doc_id", "item_id", "score", "first_word", "last_word"])
 
-        lowered = documents.select(F.col("doc_id").cast("long"), F.lower("text").alias("text"))
+        lowered = documents.select(F.col("doc_id").cast("long"), _lowered("text").alias("text"))
         leaks = lowered.mapInArrow(match, schema)
         found = leaks if found is None else found.unionByName(leaks)
     return documents.sparkSession.createDataFrame([], schema) if found is None else found
@@ -190,8 +192,8 @@ def without_leaks(documents: DataFrame, benchmark: DataFrame, min_score: float =
 
         def clean(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                kept = [not shared.value.matches(t.as_py() or "", min_score) for t in batch["_lowered"]]
+                kept = [not shared.value.matches(t.as_py() or b"", min_score) for t in batch["_lowered"]]
                 yield batch.select(names).filter(pa.array(kept, pa.bool_()))
 
-        documents = documents.withColumn("_lowered", F.lower("text")).mapInArrow(clean, documents.schema)
+        documents = documents.withColumn("_lowered", _lowered("text")).mapInArrow(clean, documents.schema)
     return documents

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from immolake.llm import decontaminate, language, licences, neighbours, pieces, repeats, simhash, urls
+from immolake.llm import (
+    chat, decontaminate, language, licences, likelihood, neighbours, pieces, repeats, simhash, urls,
+)
 from immolake.plans.inputs import read_table
 
 # Listed sites: domains and sections that are kept out or let in.
@@ -54,3 +56,13 @@ def remove_repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest other vectors of every fiftieth one."""
     return neighbours.nearest_neighbours(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def score_document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How predictable every document's words are from their neighbours."""
+    return likelihood.score_documents(read_table(spark, data_dir, "documents"))
+
+
+def format_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as canonical turns, the roles recovered where they are missing."""
+    return chat.canonical_turns(read_table(spark, data_dir, "conversations"))

@@ -66,41 +66,41 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(backward[: n - width + 1], onward[width - 1: n])
 
 
-class SuffixArray:
-    """The suffixes of several texts in order, with their longest common prefixes."""
-
-    def __init__(self, texts: list[bytes]):
-        self.data = np.frombuffer(b"".join(texts) + bytes(8), np.uint8)
-        sizes = np.array([len(t) for t in texts])
-        self.end = np.repeat(sizes.cumsum(), sizes)
-        n = len(self.end)
-        at = np.arange(n)
-        left = self.end - at
-        word = np.lib.stride_tricks.sliding_window_view(self.data, 8)[:n].copy().view(">u8")[:, 0].astype(np.uint64)
-        short = np.clip(8 - left, 0, 7).astype(np.uint64) * np.uint64(8)
-        self.ranks = [(8, self._rank(word >> short << short))]
-        while self.ranks[-1][0] < sizes.max():
-            size, rank = self.ranks[-1]
-            beyond = np.where(left > size, rank[np.minimum(at + size, n - 1)], 0)
-            self.ranks.append((2 * size, self._rank(rank * (n + 1) + beyond)))
-
-    @staticmethod
-    def _rank(keys: np.ndarray) -> np.ndarray:
-        """From 1, in the order of the keys."""
-        return np.unique(keys, return_inverse=True)[1].ravel() + 1
-
-    def common_prefixes(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """Lengths of the common prefixes of the suffixes at ``a`` and ``b``, within their texts."""
-        most, n = np.minimum(self.end[a] - a, self.end[b] - b), len(self.end) - 1
-        shared = np.zeros(len(a), np.int64)
-        for size, rank in reversed(self.ranks):
-            i, j = np.minimum(a + shared, n), np.minimum(b + shared, n)
-            shared += np.where((shared + size <= most) & (rank[i] == rank[j]), size, 0)
-        same = np.ones(len(a), bool)
-        for _ in range(7):
-            same &= (shared < most) & (self.data[np.minimum(a + shared, n)] == self.data[np.minimum(b + shared, n)])
-            shared += same
-        return shared
+def boundary_starts(data: np.ndarray, end: np.ndarray, neighbour: np.ndarray, length: int) -> np.ndarray:
+    """Starts of repeated ``length``-byte strings whose occurrences have different left neighbours.
+
+    If all occurrences have the same one, a longer repeat that starts further left
+    covers them.  Strings are told apart by hashes here; what a collision lets
+    through is sorted out by the suffix array.
+    """
+    names, size = data.astype(np.uint64) + np.uint64(1), 1
+    while 2 * size <= length:
+        names = names[:-size] * np.uint64(0x9E3779B97F4A7C15 + 2 * size) + names[size:]
+        names ^= names >> np.uint64(29)
+        size *= 2
+    starts = np.arange(len(data) - length + 1)
+    starts = starts[end[starts] - starts >= length]
+    if not len(starts):
+        return starts
+    keys = names[starts] * np.uint64(0xD6E8FEB86659FD93) + names[starts + length - size]
+    order = np.argsort(keys)
+    starts, keys = starts[order], keys[order]
+    first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+    sides = neighbour[starts]
+    differ = np.minimum.reduceat(sides, first) != np.maximum.reduceat(sides, first)
+    return starts[np.repeat(differ, np.diff(first, append=len(starts)))]
+
+
+def common_prefixes(suffixes: list[bytes]) -> list[int]:
+    """Length of the common prefix of each suffix and the one before it; 0 for the first."""
+    common = [0]
+    for a, b in zip(suffixes, suffixes[1:]):
+        size = min(len(a), len(b))
+        if a[:size] != b[:size]:
+            apart = np.frombuffer(a, np.uint8, size) != np.frombuffer(b, np.uint8, size)
+            size = int(apart.argmax())
+        common.append(size)
+    return common
 
 
 def maximal_repeats(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -111,20 +111,22 @@ def maximal_repeats(texts: list[bytes], length: int) -> tuple[np.ndarray, np.nda
     whose occurrences have different left neighbours (or start a text) is a
     maximal repeat and claims them; otherwise the enclosing interval gets them.
     """
-    suffixes = SuffixArray(texts)
-    starts = np.arange(len(suffixes.end))
-    starts = starts[suffixes.end - starts >= length]
-    starts = starts[np.argsort(suffixes.ranks[-1][1][starts], kind="stable")]
-    common = np.concatenate([[0], suffixes.common_prefixes(starts[:-1], starts[1:]), [0]])
-    common[common < length] = 0
-    begins = np.r_[True, suffixes.end[1:] != suffixes.end[:-1]]
-    neighbour = np.where(begins, -1 - np.arange(len(begins)), np.r_[0, suffixes.data[: len(begins) - 1]])[starts]
-    changes = np.concatenate([[0], (neighbour[1:] != neighbour[:-1]).cumsum()]).tolist()
+    joined = b"".join(texts)
+    if len(joined) < length:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    data, sizes = np.frombuffer(joined, np.uint8), np.array([len(t) for t in texts])
+    end = np.repeat(sizes.cumsum(), sizes)
+    begins = np.r_[True, end[1:] != end[:-1]]
+    neighbour = np.where(begins, -1 - np.arange(len(data)), np.r_[0, data[:-1]])
+    pairs = sorted((joined[p:end[p]], p) for p in boundary_starts(data, end, neighbour, length).tolist())
+    if not pairs:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    starts = np.array([p for _, p in pairs])
+    shared = [c if c >= length else 0 for c in common_prefixes([s for s, _ in pairs])] + [0]
+    changes = [0, *(neighbour[starts[1:]] != neighbour[starts[:-1]]).cumsum().tolist()]
     longest = np.zeros(len(starts), np.int64)
-    inside = np.flatnonzero((common[:-1] > 0) | (common[1:] > 0))
-    shared = common.tolist()
     stack: list[tuple[int, int, list[int]]] = []  # (prefix length, first suffix, unclaimed suffixes)
-    for i in inside.tolist():
+    for i in range(len(starts)):
         # Suffix i joins the interval it shares with its successor; what it doesn't share is closed.
         after, first, waiting = shared[i + 1], i, [i]
         while stack and stack[-1][0] > after:
@@ -261,3 +263,42 @@ def repeated_text(documents: DataFrame, length: int = LENGTH) -> DataFrame:
 
     return keyed.join(spans, "text_key", "left").select(F.col("doc_id").cast("long"), "text", "spans").mapInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+
+
+def whole_characters(text: bytes, spans: list[int]) -> list[int]:
+    """The spans without the characters that they cut in two."""
+    out = []
+    for start, end in zip(spans[::2], spans[1::2]):
+        while start < end and text[start] & 0xC0 == 0x80:
+            start += 1
+        while start < end < len(text) and text[end] & 0xC0 == 0x80:
+            end -= 1
+        if start < end:
+            out += [start, end]
+    return out
+
+
+def without_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
+    """``documents`` with the repeated strings cut from ``text``, whole characters only.
+
+    All columns and rows stay; a text that was nothing but repeats is empty, a
+    NULL text stays NULL.
+    """
+    keyed = _keyed(documents.select("doc_id", "text"))
+    spans = repeated_spans(keyed.select("text_key", "copy", "text"), length)
+    names = documents.columns
+    joined = documents.withColumn("_key", F.unhex(F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256))).join(
+        spans.select(F.col("text_key").alias("_key"), F.col("spans").alias("_spans")), "_key", "left")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = []
+            for text, spans in zip(batch["text"], batch["_spans"]):
+                text = text.as_py()
+                if text is not None and spans.is_valid:
+                    raw = text.encode()
+                    text = without(raw, whole_characters(raw, merged(spans.as_py()))).decode()
+                texts.append(text)
+            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if c == "text" else batch[c] for c in names], names)
+
+    return joined.select(*names, "_spans").mapInArrow(cut, documents.schema)
