@@ -63,8 +63,9 @@ class ItemIndex:
         return words, at[hit], place[hit]
 
     def choose_seeds(self, counts: np.ndarray) -> None:
-        """Keep the rarest trigram of each ``SEED_WINDOW`` neighbours in an item."""
+        """Keep the rarest trigram of each ``SEED_WINDOW`` neighbours in an item, of those that occur at all."""
         seeds = defaultdict(set)
+        counts = np.where(counts > 0, counts, np.iinfo(np.int64).max)
         for item, grams in enumerate(self.item_grams):
             for first in range(max(1, len(grams) - SEED_WINDOW + 1) if len(grams) else 0):
                 near = grams[first: first + SEED_WINDOW]

@@ -24,7 +24,8 @@ EQUIVALENT_SPELLINGS = {
     "favour": "favor", "organisation": "organization", "modelled": "modeled", "per cent": "percent",
     "copyright holder": "copyright owner", "v2 0": "version 2 0", "v3": "version 3",
 }
-COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n]*(?:(?:copyright\s*)?(?:©|\(c\)|\d{4})|copyright\s+(?:by\b|\p{L}+\s*\d{4})|all rights reserved)[^\n]*$"
+COPYRIGHT_LINE = (r"(?m)^[^\p{L}\p{N}\n©(]*(?:copyright[ \t]*(?:©|\(c\)|\d{4}|by\b)|©|\(c\)[ \t]*\d{4}|all rights reserved)"
+                  r"[^\n]*$")
 
 
 def with_canonical_lines(texts: DataFrame) -> DataFrame:
@@ -41,7 +42,7 @@ def with_canonical_lines(texts: DataFrame) -> DataFrame:
         has_variant = has_variant | F.col("_plain").contains(variant)
         unified = F.regexp_replace(unified, rf"\b{variant}\b", usual)
     texts = texts.select(*rest, F.when(has_variant, unified).otherwise(F.col("_plain")).alias("_plain"))
-    return texts.select(*rest, F.transform(F.split("_plain", "\n"), F.btrim).alias("lines"))
+    return texts.select(*rest, F.transform(F.split("_plain", "\n"), lambda line: F.btrim(line)).alias("lines"))
 
 
 def canonical_digest(canonical: Column) -> Column:

@@ -26,7 +26,9 @@ from sentencepiece import SentencePieceProcessor
 
 MODEL_FILE = "piece_bpe_32k.model"
 # Segmented stretches of text that a worker remembers before it starts afresh.
-REMEMBERED = 200_000
+REMEMBERED = 100_000
+# Texts encoded or decoded before their results are handed on.
+TEXTS_AT_ONCE = 500
 # Log-probability of spelling one character as bytes: worse than any sequence of pieces.
 SPELLED = -1e4
 UNREACHED = float("-inf")
@@ -137,6 +139,18 @@ def _added(table: DataFrame, name: str, kind: T.DataType) -> tuple[list[str], T.
     return names, T.StructType([*table.select(*names).schema.fields, T.StructField(name, kind)])
 
 
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            yield batch.slice(at, TEXTS_AT_ONCE)
+
+
+def _id_lists(texts: list[str | None], encoded: list[bytes]) -> pa.ListArray:
+    ends = np.cumsum([0, *(len(e) // 4 for e in encoded)]).astype(np.int32)
+    missing = pa.array(np.array([t is None for t in texts], bool))
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(encoded), np.int32)), mask=missing)
+
+
 def encode_pieces(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``documents`` with ``piece_ids``, the ids of the whole ``text``.
 
@@ -148,14 +162,10 @@ def encode_pieces(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = codec(shared.value)
-        for batch in batches:
+        for batch in _portions(batches):
             texts = batch["text"].to_pylist()
-            encoded = [encoder.encode(t or "") for t in texts]
-            ends = np.cumsum([0, *(len(e) // 4 for e in encoded)]).astype(np.int32)
-            ids = pa.array(np.frombuffer(b"".join(encoded), np.int32))
-            missing = np.array([t is None for t in texts], bool)
-            lists = pa.ListArray.from_arrays(pa.array(ends), ids, mask=pa.array(missing))
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in names), lists], [*names, "piece_ids"])
+            ids = _id_lists(texts, [encoder.encode(t or "") for t in texts])
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in names), ids], [*names, "piece_ids"])
 
     return documents.select(*names).mapInArrow(encode, schema)
 
@@ -167,11 +177,8 @@ def decode_pieces(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = codec(shared.value)
-        for batch in batches:
-            lists = batch["piece_ids"]
-            ids, ends = lists.values.to_numpy(), lists.offsets.to_pylist()
-            texts = [decoder.decode(ids[a:b].tolist()) if known else None
-                     for a, b, known in zip(ends, ends[1:], lists.is_valid().to_pylist())]
+        for batch in _portions(batches):
+            texts = [None if ids is None else decoder.decode(ids) for ids in batch["piece_ids"].to_pylist()]
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in names), pa.array(texts, pa.string())],
                                              [*names, "decoded"])
 
@@ -179,7 +186,23 @@ def decode_pieces(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def encode_and_restore(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``(doc_id, piece_ids, n_pieces, restored)``: the ids, and whether decoding them gives the text back."""
-    decoded = decode_pieces(encode_pieces(documents.select("doc_id", "text"), vocabulary), vocabulary)
-    return decoded.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"),
-                          F.col("decoded").eqNullSafe(F.col("text")).alias("restored"))
+    """``(doc_id, piece_ids, n_pieces, restored)``: the ids, and whether decoding them gives the text back.
+
+    A NULL text has NULL ids and number and counts as restored; repeated rows
+    are encoded each, other columns are not carried along.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def both_ways(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = codec(shared.value)
+        for batch in _portions(batches):
+            texts = batch["text"].to_pylist()
+            encoded = [coder.encode(t or "") for t in texts]
+            restored = [coder.decode(np.frombuffer(e, np.int32).tolist()) == (t or "") for t, e in zip(texts, encoded)]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], _id_lists(texts, encoded), pa.array(restored, pa.bool_())],
+                                             ["doc_id", "piece_ids", "restored"])
+
+    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    coded = texts.mapInArrow(both_ways, "doc_id long, piece_ids array<int>, restored boolean")
+    return coded.select("doc_id", "piece_ids", F.when(F.col("piece_ids").isNotNull(), F.size("piece_ids")).alias("n_pieces"),
+                        "restored")
