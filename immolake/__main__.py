@@ -1,5 +1,6 @@
 """Command line: run a warehouse refresh, or any job and print or store its rows.
 
+    python -m immolake ingest --warehouse ROOT FILE...
     python -m immolake refresh --warehouse ROOT --staged PATH [--as-of YYYY-MM-DD] [--purge]
     python -m immolake run JOB --data DIR [--out PATH] [--show N]
     python -m immolake jobs
@@ -33,6 +34,9 @@ def main(argv: list[str] | None = None) -> int:
     refresh.add_argument("--staged", help="staged records (Parquet); default: the warehouse staging table")
     refresh.add_argument("--as-of", help="run date for imputed publication dates (YYYY-MM-DD)")
     refresh.add_argument("--purge", action="store_true", help="empty staging after a successful load")
+    ingest = sub.add_parser("ingest", help="load delivered CSV files into the staging table")
+    ingest.add_argument("--warehouse", required=True, help="warehouse root folder")
+    ingest.add_argument("files", nargs="+", help="CSV files or folders of them")
     run = sub.add_parser("run", help="run one job over a folder of input tables")
     run.add_argument("job")
     run.add_argument("--data", required=True, help="folder holding the input tables as Parquet")
@@ -49,6 +53,16 @@ def main(argv: list[str] | None = None) -> int:
     from immolake.session import build_session
 
     spark = build_session("immolake-cli")
+    if args.command == "ingest":
+        from immolake.plans import ingestion
+        from immolake.session import shared_dir
+        from immolake.sources import feed
+        from immolake.sources.warehouse import Warehouse
+
+        shared_dir(spark)
+        staged = ingestion.ingest_files(Warehouse(spark, args.warehouse), feed.read_delivered_files(spark, args.files))
+        print(f"{staged.count()} records staged")
+        return 0
     if args.command == "refresh":
         import datetime as dt
 

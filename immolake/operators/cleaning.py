@@ -55,6 +55,11 @@ def read_staged(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).withColumn(ROW_TAG, F.monotonically_increasing_id())
 
 
+def delivery_columns(staged: DataFrame) -> DataFrame:
+    """Staged records with ``src_line``; files loaded by this library number their records in ``src_record``."""
+    return staged if "src_line" in staged.columns else staged.withColumnRenamed("src_record", "src_line")
+
+
 def with_row_tag(df: DataFrame) -> DataFrame:
     return df if ROW_TAG in df.columns else df.withColumn(ROW_TAG, F.monotonically_increasing_id())
 

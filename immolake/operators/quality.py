@@ -66,15 +66,16 @@ def check_foreign_keys(fact: DataFrame, references: Mapping[str, DataFrame]) ->
 
 
 def check_types(df: DataFrame, text_limits: Mapping[str, int], money: Sequence[str] = (),
-                max_abs_money: float = MAX_ABS_MONEY) -> DataFrame:
-    """Values too long for their declared length, or money beyond NUMERIC(12, 2)."""
+                integers: Sequence[str] = (), max_abs_money: float = MAX_ABS_MONEY) -> DataFrame:
+    """Values too long for their declared length, money beyond NUMERIC(12, 2), or integers beyond 32 bits."""
     aggs = [F.count_if(F.col(c).isNotNull() & (F.length(c) > n)).alias(c) for c, n in text_limits.items()]
     aggs += [
         F.count_if(F.col(c).isNotNull() & ~(F.abs(F.round(F.col(c).cast("double"), 2)) < max_abs_money)).alias(c)
         for c in money
     ]
+    aggs += [F.count_if(~F.col(c).cast("double").between(-2**31, 2**31 - 1)).alias(c) for c in integers]
     counts = df.agg(*aggs)
-    return _unpivot(counts, "type", [*text_limits, *money])
+    return _unpivot(counts, "type", [*text_limits, *money, *integers])
 
 
 def reconcile_counts(clean: DataFrame, fact: DataFrame) -> DataFrame:

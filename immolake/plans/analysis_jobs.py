@@ -148,7 +148,8 @@ def dashboard_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = clean_from_staging(spark, data_dir).checkpoint(eager=True)
     views = read_table(spark, data_dir, "report_filters")
     prefixed = views.select(*[F.col(c).alias(f"v_{c}") for c in views.columns])
-    side = F.broadcast(prefixed) if views.count() <= slicers.MAX_BROADCAST_VIEWS else prefixed
+    slicers.require_few_views(views)
+    side = F.broadcast(prefixed)
     tagged = clean.join(side, slicers.matches("v_")).select(F.col("v_filter_id").alias("filter_id"), *clean.columns)
     tagged = tagged.checkpoint(eager=True)
     out = None

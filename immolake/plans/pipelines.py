@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from immolake.config import ListingRules
 from immolake.operators import quality, star
-from immolake.operators.cleaning import clean_unconformed, conform_clean, with_row_tag
-from immolake.schemas import CLEAN_MONEY_COLUMNS, CLEAN_TEXT_LIMITS
+from immolake.operators.cleaning import clean_unconformed, conform_clean, delivery_columns, with_row_tag
+from immolake.schemas import CLEAN_INTEGER_COLUMNS, CLEAN_MONEY_COLUMNS, CLEAN_TEXT_LIMITS
 from immolake.session import shared_dir
 from immolake.sources.warehouse import Warehouse, new_run_id
 
@@ -64,11 +64,11 @@ def run_clean(wh: Warehouse, rules: ListingRules, run_id: str | None = None,
     try:
         source = staged if staged is not None else wh.read("staging", "stg_annonces")
         seen = Observation("staged")
-        source = with_row_tag(source).observe(seen, F.count(F.lit(1)).alias("rows"))
+        source = with_row_tag(delivery_columns(source)).observe(seen, F.count(F.lit(1)).alias("rows"))
         candidate = clean_unconformed(source, rules).checkpoint(eager=True)
         rows_in = int(seen.get["rows"])
         quality.require_clean(
-            quality.check_types(candidate, CLEAN_TEXT_LIMITS, CLEAN_MONEY_COLUMNS),
+            quality.check_types(candidate, CLEAN_TEXT_LIMITS, CLEAN_MONEY_COLUMNS, CLEAN_INTEGER_COLUMNS),
             quality.check_not_null(candidate, ["annonce_id"]),
             quality.check_unique(candidate, ["annonce_id"]),
         )
@@ -126,23 +126,33 @@ def check_star(clean: DataFrame, s: Star) -> DataFrame:
 
 
 def layout_fact(fact: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Fact rows ranged by date and sorted by date, location and characteristics keys.
+    """Fact rows ranged and sorted by date, location and characteristics keys.
 
-    Each output file then covers a narrow date range, and Parquet's per-file and
+    A date with very many rows is split by the other keys.  Each output file
+    covers a narrow date range, and Parquet's per-file and
     per-row-group min/max statistics let date filters skip most of the table.
     """
-    ranged = fact.repartitionByRange(partitions, "date_key") if partitions else fact.repartitionByRange("date_key")
-    return ranged.sortWithinPartitions("date_key", "localisation_key", "caracteristique_key")
+    keys = ["date_key", "localisation_key", "caracteristique_key"]
+    ranged = fact.repartitionByRange(partitions, *keys) if partitions else fact.repartitionByRange(*keys)
+    return ranged.sortWithinPartitions(*keys)
 
 
-def write_fact_file_bounds(wh: Warehouse) -> DataFrame:
-    """Record each fact file's date bounds, so readers can pick files before scanning."""
-    fact = wh.spark.read.parquet(wh.path("bi_schema", "fact_annonces"))
-    bounds = fact.groupBy(F.input_file_name().alias("file")).agg(
+def fact_file_bounds(fact: DataFrame) -> DataFrame:
+    """Each stored fact file's date bounds, so readers can pick files before scanning."""
+    return fact.groupBy(F.input_file_name().alias("file")).agg(
         F.min("date_key").alias("min_date"), F.max("date_key").alias("max_date"),
         F.count(F.lit(1)).alias("rows"))
-    bounds.write.mode("overwrite").parquet(wh.path("bi_schema", "fact_annonces_files"))
-    return wh.spark.read.parquet(wh.path("bi_schema", "fact_annonces_files"))
+
+
+def store_star(wh: Warehouse, s: Star) -> None:
+    """Write the four star tables and the fact's file bounds, then show readers all of them at once."""
+    tables = {"dim_temps": s.dates, "dim_localisation": s.locations, "dim_caracteristiques": s.characteristics,
+              "fact_annonces": layout_fact(s.fact)}
+    versions = {name: wh.write_version(wh.conform(df, "bi_schema", name), "bi_schema", name)
+                for name, df in tables.items()}
+    fact = wh.spark.read.parquet(f"{wh.root.rstrip('/')}/bi_schema/fact_annonces/{versions['fact_annonces']}")
+    versions["fact_annonces_files"] = wh.write_version(fact_file_bounds(fact), "bi_schema", "fact_annonces_files")
+    wh.switch("bi_schema", versions)
 
 
 def read_fact_between(wh: Warehouse, start: _dt.date, end: _dt.date) -> DataFrame:
@@ -172,14 +182,10 @@ def run_warehouse(wh: Warehouse, run_id: str | None = None, purge_staging: bool
         quality.require_clean(check_star(clean, s))
         counts = quality.reconcile_counts(clean, s.fact).first()
         if not counts["ok"]:
-            lost = [r["annonce_id"] for r in quality.lost_ids(clean, s.fact).limit(20).collect()]
-            log.warning("%d clean rows missing from the fact, e.g. %s", counts["lost"], lost)
-        wh.reload(s.dates, "bi_schema", "dim_temps")
-        wh.reload(s.locations, "bi_schema", "dim_localisation")
-        wh.reload(s.characteristics, "bi_schema", "dim_caracteristiques")
-        wh.reload(layout_fact(s.fact), "bi_schema", "fact_annonces",
-                  sort_within=("date_key", "localisation_key", "caracteristique_key"))
-        write_fact_file_bounds(wh)
+            wh.append(quality.lost_ids(clean, s.fact).withColumn("run_id", F.lit(run_id)), "audit", "lost_ids")
+            log.warning("%d clean rows missing from the fact; their ids are in %s",
+                        counts["lost"], wh.path("audit", "lost_ids"))
+        store_star(wh, s)
         release_star(s)
         rows_out = int(counts["actual"])
         if purge_staging:

@@ -14,11 +14,16 @@ from pyspark.sql import functions as F
 from immolake.operators import reports
 from immolake.operators.cleaning import DELIVERY_ORDER, ROW_TAG, apply_null_tokens, keep_first
 from immolake.plans.inputs import clean_from_staging, run_rules, staged_listings
+from immolake.plans.pipelines import run_clean
+from immolake.session import run_folder
+from immolake.sources.warehouse import Warehouse
 
 
 def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean layer: one typed, validated, enriched row per listing id."""
-    return clean_from_staging(spark, data_dir)
+    """The clean layer, checked, stored and audited: one typed, validated, enriched row per listing id."""
+    wh = Warehouse(spark, run_folder(spark, "warehouse"))
+    run_clean(wh, run_rules(spark), staged=staged_listings(spark, data_dir))
+    return wh.read("clean", "cls_annonces")
 
 
 def dedup_first_listing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -117,3 +117,6 @@ CLEAN_TEXT_LIMITS: dict[str, int] = {
 }
 # Money columns of the clean layer: NUMERIC(12, 2).
 CLEAN_MONEY_COLUMNS: tuple[str, ...] = ("prix_mad", "prix_m2")
+# Counted columns of the clean layer, stored as 32-bit integers.
+CLEAN_INTEGER_COLUMNS: tuple[str, ...] = (
+    "surface_m2", "nb_chambres", "nb_salles_bain", "etage", "annee_construction", "age_bien")

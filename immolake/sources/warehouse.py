@@ -1,22 +1,24 @@
 """The layer tables (staging, clean, warehouse) stored as Parquet under one root.
 
-Tables live at explicit paths, ``<root>/<layer>/<table>``, and are registered
-in the session catalog when asked, so a new session finds them by path.  The
-sinks mirror the original loads:
+A loaded table is a folder of versions under ``<root>/<layer>/<table>``; the
+layer's ``_current`` file names the version of each table that readers see.  A
+load writes a new version first and then replaces that one small file, so a
+write that fails leaves the previous tables as they were, and several tables of
+a layer change together.  Earlier versions stay until an operator removes them.
+Tables are registered in the session catalog when asked.  The sinks:
 
 * ``replace``  -- new rows and new schema (staging is recreated on each load);
 * ``reload``   -- new rows, the declared schema kept, columns matched by name
   and cast to the declared types (clean and star tables);
 * ``append``   -- rows added, columns matched by name (audit, quarantine).
 
-Checks run before any write, so a rejected load leaves the previous tables as
-they were.  Overwriting Parquet is not atomic: a crash during the write itself
-needs the load to be rerun.
+Checks run before any write.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import uuid
 from dataclasses import dataclass
 
@@ -35,7 +37,7 @@ LAYERS: dict[str, dict[str, T.StructType]] = {
         "dim_caracteristiques": schemas.DIM_CARACTERISTIQUES,
         "fact_annonces": schemas.FACT_ANNONCES,
     },
-    "audit": {"runs": schemas.AUDIT, "quarantine": None, "rejects": None},
+    "audit": {"runs": schemas.AUDIT, "quarantine": None, "rejects": None, "lost_ids": None},
 }
 
 
@@ -47,12 +49,48 @@ class Warehouse:
     root: str
 
     def path(self, layer: str, table: str) -> str:
-        return f"{self.root.rstrip('/')}/{layer}/{table}"
+        """Where the table's current rows are."""
+        folder = f"{self.root.rstrip('/')}/{layer}/{table}"
+        version = self._versions(layer).get(table)
+        return f"{folder}/{version}" if version else folder
+
+    def _file(self, path: str):
+        """The Hadoop path, its file system and the configuration."""
+        sc = self.spark.sparkContext
+        hpath, conf = sc._jvm.org.apache.hadoop.fs.Path(path), sc._jsc.hadoopConfiguration()
+        return hpath, hpath.getFileSystem(conf), conf
+
+    def _versions(self, layer: str) -> dict[str, str]:
+        pointer, fs, _ = self._file(f"{self.root.rstrip('/')}/{layer}/_current")
+        if not fs.exists(pointer):
+            return {}
+        stream = fs.open(pointer)
+        try:
+            return json.loads(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
+    def write_version(self, df: DataFrame, layer: str, table: str) -> str:
+        """Write ``df`` beside the current rows and return the new version's name; readers don't see it yet."""
+        version = f"v-{uuid.uuid4().hex}"
+        df.write.parquet(f"{self.root.rstrip('/')}/{layer}/{table}/{version}")
+        return version
+
+    def switch(self, layer: str, versions: dict[str, str]) -> None:
+        """Make the given version of each table the current one, all in one step."""
+        sc, folder = self.spark.sparkContext, f"{self.root.rstrip('/')}/{layer}"
+        fresh, fs, conf = self._file(f"{folder}/_next-{uuid.uuid4().hex}")
+        stream = fs.create(fresh)
+        stream.write(bytearray(json.dumps(self._versions(layer) | versions).encode()))
+        stream.close()
+        rename = getattr(sc._jvm.org.apache.hadoop.fs, "Options$Rename")
+        options = sc._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        sc._jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), conf).rename(
+            fresh, self._file(f"{folder}/_current")[0], options)
 
     def exists(self, layer: str, table: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path(layer, table))
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        hpath, fs, _ = self._file(self.path(layer, table))
         return fs.exists(hpath)
 
     def read(self, layer: str, table: str) -> DataFrame:
@@ -63,8 +101,8 @@ class Warehouse:
         return reader.parquet(self.path(layer, table))
 
     def replace(self, df: DataFrame, layer: str, table: str) -> None:
-        """Overwrite rows and schema."""
-        df.write.mode("overwrite").parquet(self.path(layer, table))
+        """Replace rows and schema."""
+        self.switch(layer, {table: self.write_version(df, layer, table)})
 
     def conform(self, df: DataFrame, layer: str, table: str) -> DataFrame:
         """``df`` in the declared column order and types of the table."""
@@ -74,12 +112,9 @@ class Warehouse:
             raise ValueError(f"{layer}.{table} needs columns {missing}")
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in declared.fields])
 
-    def reload(self, df: DataFrame, layer: str, table: str, sort_within: tuple[str, ...] = ()) -> None:
-        """Overwrite rows, keeping the declared schema."""
-        out = self.conform(df, layer, table)
-        if sort_within:
-            out = out.sortWithinPartitions(*sort_within)
-        out.write.mode("overwrite").parquet(self.path(layer, table))
+    def reload(self, df: DataFrame, layer: str, table: str) -> None:
+        """Replace rows, keeping the declared schema."""
+        self.replace(self.conform(df, layer, table), layer, table)
 
     def append(self, df: DataFrame, layer: str, table: str) -> None:
         declared = LAYERS.get(layer, {}).get(table)
@@ -89,7 +124,7 @@ class Warehouse:
     def truncate(self, layer: str, table: str) -> None:
         """Empty a table, keeping its schema."""
         current = self.read(layer, table)
-        self.spark.createDataFrame([], current.schema).write.mode("overwrite").parquet(self.path(layer, table))
+        self.replace(self.spark.createDataFrame([], current.schema), layer, table)
 
     def count(self, layer: str, table: str) -> int:
         return self.read(layer, table).count()
@@ -104,7 +139,7 @@ class Warehouse:
                 self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{self.root.rstrip('/')}/{layer}'")
             for table, schema in tables.items():
                 if not self.exists(layer, table):
-                    self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(self.path(layer, table))
+                    self.replace(self.spark.createDataFrame([], schema), layer, table)
                 if register:
                     self.spark.sql(f"DROP TABLE IF EXISTS {layer}.{table}")
                     self.spark.catalog.createTable(f"{layer}.{table}", path=self.path(layer, table),

@@ -103,3 +103,14 @@ def test_read_delivered_files_from_disk(spark, tmp_path):
     assert rows["X2"]["src_record"] == 2
     rejected = feed.rejected(lines).collect()
     assert [(r["reason"], r["src_record"]) for r in rejected] == [("extra_fields", 3)]
+
+
+def test_quotes_are_read_as_python_reads_them(spark):
+    # Made-up cells: stray quotes, text after a closing quote, an unclosed quote, very many doubled quotes.
+    texts = ['a,b\nTV 55" incluse,x\n"two\nlines",y\n"q"" ",z', 'a,b\n"x"tail,1\n,\n"",""\n5",6"\n"7",8"',
+             'a,b\n"' + '""' * 10_000 + '",1\n2,3', 'a,b\n1,"open\n2,3\n4,5', 'a,b\n"x\n"",y\nz",1\n2,"\n"\n3,4']
+    files = spark.createDataFrame([(str(i), t) for i, t in enumerate(texts)], "file_name string, value string")
+    got = {}
+    for r in feed.records(feed.lines_from_text(files)).orderBy("file_name", "record_no").collect():
+        got.setdefault(int(r["file_name"]), []).append(list(r["fields"]))
+    assert [got[i] for i in range(len(texts))] == [list(csv.reader(io.StringIO(t, newline=""))) for t in texts]

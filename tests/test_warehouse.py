@@ -8,11 +8,12 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from immolake.config import rules_as_of
+from immolake.config import LISTING_COLUMNS, rules_as_of
 from immolake.operators import quality
-from immolake.plans import pipelines, warehouse_jobs
+from immolake.plans import ingestion, pipelines, warehouse_jobs
 from immolake.schemas import CLEAN_COLUMNS
-from immolake.session import run_folder
+from immolake.session import run_folder, shared_dir
+from immolake.sources import feed
 from immolake.sources.warehouse import Warehouse
 
 RULES = rules_as_of("2026-05-19")
@@ -110,3 +111,46 @@ def test_bootstrap_creates_six_typed_tables(spark, wh):
     made = wh.bootstrap(register=False)
     assert len(made) == 6
     assert all(wh.count(layer, table) == 0 for layer, table in made)
+
+
+def test_failed_write_keeps_the_previous_table(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    wh.replace(spark.range(3), "staging", "stg_annonces")
+    with pytest.raises(Exception):
+        wh.replace(spark.range(5).select(F.raise_error(F.lit("write fails")).alias("id")), "staging", "stg_annonces")
+    assert wh.read("staging", "stg_annonces").count() == 3
+
+
+# Made-up deliveries: one listing per file; C is staged before B, which was announced earlier.
+def _delivery(name, rooms="3"):
+    header = ",".join(LISTING_COLUMNS)
+    cells = {"annonce_id": name, "prix": "900000", "surface": "80", "ville": "Rabat", "nb_chambres": rooms}
+    return name + ".csv", header + "\n" + ",".join(cells.get(c, "") for c in LISTING_COLUMNS) + "\n"
+
+
+def test_csv_files_reach_the_fact_table(spark, tmp_path):
+    for name, text in (_delivery("A"), _delivery("B")):
+        (tmp_path / name).write_text(text)
+    shared_dir(spark)
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    ingestion.ingest_files(wh, feed.read_delivered_files(spark, [str(tmp_path / "A.csv"), str(tmp_path / "B.csv")]))
+    pipelines.refresh_warehouse(wh, rules_as_of("2026-05-19"))
+    assert {r[0] for r in wh.read("bi_schema", "fact_annonces").select("annonce_id").collect()} == {"A", "B"}
+    (tmp_path / "C.csv").write_text(_delivery("C", rooms="99999999999")[1])
+    ingestion.ingest_files(wh, feed.read_delivered_files(spark, str(tmp_path / "C.csv")))
+    with pytest.raises(quality.QualityError):
+        pipelines.run_clean(wh, rules_as_of("2026-05-19"))
+    assert wh.read("clean", "cls_annonces").count() == 2
+
+
+def test_late_and_unannounced_files_are_staged_once(spark, tmp_path):
+    shared_dir(spark)
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    files = spark.createDataFrame([_delivery(n) for n in "ACBX"], "file_name string, value string")
+    lines = feed.lines_from_text(files)
+    manifest = spark.createDataFrame([(f"{n}.csv", dt.datetime(2026, 1, d)) for n, d in (("A", 1), ("B", 2), ("C", 3))],
+                                     "file_name string, delivered_at timestamp")
+    early = F.col("file_name").isin("A.csv", "C.csv")
+    assert ingestion.ingest_incrementally(wh, lines.filter(early), manifest) == 2
+    assert ingestion.ingest_incrementally(wh, lines, manifest) == 2
+    assert sorted(r[0] for r in ingestion.staged_units(wh).select("annonce_id").collect()) == ["A", "B", "C", "X"]
