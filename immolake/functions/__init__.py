@@ -7,6 +7,7 @@ from immolake.functions.features import (
     property_age,
     safe_divide,
     surface_band,
+    utc_date,
 )
 from immolake.functions.parsing import (
     NUMBER_PATTERN,
@@ -28,5 +29,5 @@ __all__ = [
     "NUMBER_PATTERN", "UNICODE_WHITESPACE", "date_parts", "is_blank", "is_readable_date",
     "normalize_city", "normalize_label", "null_tokens", "parse_date", "parse_int",
     "parse_number", "price_band", "price_per_m2", "property_age", "safe_divide",
-    "strip_ws", "surface_band",
+    "strip_ws", "surface_band", "utc_date",
 ]

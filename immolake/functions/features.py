@@ -62,3 +62,8 @@ def safe_divide(a: Column | str, b: Column | str, fallback: float | None = 0.0)
     a, b = _col(a), _col(b)
     fb = F.lit(fallback).cast("double")
     return F.when(F.coalesce(b, F.lit(0)) == 0, fb).otherwise(a.cast("double") / b.cast("double"))
+
+
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session's time zone."""
+    return F.to_date(F.to_utc_timestamp(_col(ts), F.current_timezone()))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from immolake.config import LISTING_COLUMNS, ListingRules
-from immolake.functions import is_blank, normalize_city, null_tokens, parse_date, parse_number
+from immolake.functions import is_blank, normalize_city, null_tokens, parse_date, parse_number, utc_date
 from immolake.operators.cleaning import KEPT, REJECT_REASONS, label_rows
 
 NUMERIC_COLUMNS: tuple[str, ...] = ("prix", "surface", "nb_chambres", "nb_salles_bain", "etage", "annee_construction")
@@ -88,7 +88,7 @@ def duplicates(staged: DataFrame, columns: Sequence[str] | None = None) -> DataF
 def publication_lag(staged: DataFrame, rules: ListingRules, late_days: int = 30) -> DataFrame:
     """Per extraction: rows, unreadable dates, dates after the extraction day, dates over ``late_days`` before it."""
     day = parse_date(F.col("date_publication"), rules.date_formats)
-    extracted = F.to_date(F.col("date_extraction"))
+    extracted = utc_date("date_extraction")
     return staged.groupBy("date_extraction").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(day.isNull()).alias("unparsed_dates"),

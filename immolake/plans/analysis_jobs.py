@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from immolake.operators import growth, profiling, quantiles, sketches, slicers
+from immolake.operators import growth, market, profiling, quantiles, sketches, slicers
 from immolake.functions import normalize_city, null_tokens
 from immolake.operators.cleaning import KEPT, label_rows
 from immolake.session import run_folder
@@ -153,7 +153,10 @@ def dashboard_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     tagged = clean.join(side, slicers.matches("v_")).select(F.col("v_filter_id").alias("filter_id"), *clean.columns)
     tagged = tagged.checkpoint(eager=True)
     out = None
-    for name, visual in _per_view_visuals(tagged).items():
+    # These also need the views without listings and the month before a view's period.
+    whole = {"overview.kpis": slicers.saved_view_kpis(clean, views),
+             "trends.monthly_growth": slicers.saved_view_monthly_growth(clean, views)}
+    for name, visual in (whole | _per_view_visuals(tagged)).items():
         page, part = name.split(".")
         rows = visual.select("filter_id", F.lit(page).alias("page"), F.lit(part).alias("visual"),
                              F.to_json(F.struct(*[c for c in visual.columns if c != "filter_id"])).alias("row"))
@@ -179,7 +182,6 @@ def _per_view_visuals(tagged: DataFrame) -> dict[str, DataFrame]:
 
     districts = tagged.groupBy(*v, "ville", "quartier").agg(total_listings(), avg_price())
     return {
-        "overview.kpis": tagged.groupBy(*v).agg(total_listings(), avg_price(), avg_surface()),
         "overview.by_city": tagged.groupBy(*v, "ville").agg(total_listings()),
         "overview.over_time": tagged.groupBy(*v, month).agg(total_listings()),
         "overview.by_type": share(tagged.groupBy(*v, "type_bien").agg(total_listings())),
@@ -190,13 +192,14 @@ def _per_view_visuals(tagged: DataFrame) -> dict[str, DataFrame]:
             total_listings(), avg_price(), avg_surface(), avg_price_per_m2()),
         "prices.by_type": tagged.groupBy(*v, "type_bien").agg(avg_price(), total_listings()),
         "geography.map": tagged.groupBy(*v, "ville").agg(avg_price(), total_listings()),
+        "geography.price_matrix": tagged.rollup(*v, "ville", "quartier").agg(
+            F.grouping_id().alias("level"), avg_price(), total_listings()).filter("filter_id IS NOT NULL"),
         "geography.top_expensive": top(districts, "avg_price"),
         "geography.top_volume": top(districts, "listings"),
         "trends.price_volume": tagged.groupBy(*v, month).agg(total_listings(), avg_price()),
         "trends.seasonality": tagged.rollup(*v, F.col("annonce_trimestre").alias("trimestre"),
                                             F.col("annonce_mois").alias("mois"))
         .agg(F.grouping_id().alias("_g"), total_listings()).filter("_g < 3 AND filter_id IS NOT NULL").drop("_g"),
-        "trends.monthly_growth": growth.monthly_growth(tagged, by=v),
         "trends.quarter_comparison": growth.period_comparison(tagged, by=v),
     }
 
@@ -205,3 +208,24 @@ def listing_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weeks between a listing's first and last weekly extraction, per city and type."""
     staged = staged_listings(spark, data_dir)
     return profiling.listing_lifetime(staged, clean_from_staging(spark, data_dir), run_rules(spark))
+
+
+def saved_filter_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-over-month listing growth under every saved dashboard view."""
+    return slicers.saved_view_monthly_growth(clean_from_staging(spark, data_dir),
+                                             read_table(spark, data_dir, "report_filters"))
+
+
+def active_stock_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings on offer, new and about to leave, per city and weekly extraction."""
+    return market.active_stock(staged_listings(spark, data_dir), clean_from_staging(spark, data_dir), run_rules(spark))
+
+
+def district_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly median sale price per m² per district, chained into an index."""
+    return market.district_price_index(clean_from_staging(spark, data_dir), run_rules(spark).as_of_date)
+
+
+def price_drop_before_withdrawal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Asking-price change of listings that are no longer scraped."""
+    return market.price_drops_before_withdrawal(staged_listings(spark, data_dir), run_rules(spark))
