@@ -1,14 +1,9 @@
 """Grouping records that name the same thing: near-duplicate listings, district spellings.
 
-No step compares all pairs of a group.  Records are put in blocks by exact
-keys; each record is linked to its block's smallest id (a star, one edge per
-record, found by a partially aggregated ``min``), and the links are closed
-transitively by connected components.
-
-Connected components propagate the smallest label along edges until nothing
-changes (each round is a join and a grouping), with the labels checkpointed
-every round so the lineage stays short.  Star-shaped links converge in a few
-rounds.
+Records that could match meet on exact keys; equal ones link to the smallest id
+among them, different ones are compared, and only links that pass every test are
+kept.  Connected components close the links transitively; labels are written to
+the shared folder every round, so the lineage stays short.
 """
 
 from __future__ import annotations
@@ -83,39 +78,47 @@ def fold_name(c: Column | str) -> Column:
     return F.btrim(folded, F.lit(" "))
 
 
-def near_duplicate_links(listings: DataFrame, price_step: float = 0.05, surface_step: float = 4.0,
-                         max_price_gap: float = 0.05, max_surface_gap: int = 2,
+def near_duplicate_links(listings: DataFrame, max_price_gap: float = 0.05, max_surface_gap: int = 2,
                          min_title_overlap: float = 0.8) -> DataFrame:
     """Links between listings that look like one property posted twice.
 
-    Candidates share place, type, transaction and bedrooms, and fall in the
-    same cell of a price (log scale) and surface grid; two grids shifted by half
-    a step make close values share a cell on at least one.  Each candidate is
-    linked only to its cell's smallest id, and the link is kept when the pair
-    is close: prices within ``max_price_gap`` (relative), surfaces within
-    ``max_surface_gap`` m², and title word sets overlapping by at least
-    ``min_title_overlap`` (Jaccard).
+    Linked listings share place, type, transaction and bedrooms; their prices
+    are within ``max_price_gap`` (relative), surfaces within ``max_surface_gap``
+    m², and title word sets overlap by at least ``min_title_overlap`` (Jaccard).
+
+    Listings equal in all of this link to the smallest id among them.  The others
+    meet in grid cells as wide as the allowed gaps, one side also visiting the
+    neighbouring cells, and on one of the few words that sets with such an overlap
+    must share.  Only pairs that pass all tests come out.
     """
-    base = [F.col("ville"), F.col("quartier"), F.col("type_bien"), F.col("transaction"), F.col("nb_chambres")]
-    log_price = F.log(F.col("prix_mad").cast("double")) / F.lit(price_step)
-    surface = F.col("surface_m2").cast("double") / F.lit(surface_step)
-    key_sets = []
-    for dp in (0.0, 0.5):
-        for ds in (0.0, 0.5):
-            key_sets.append(base + [F.floor(log_price + dp), F.floor(surface + ds)])
-    renamed = listings.withColumn("id", F.col("annonce_id")).withColumn(
-        "transaction", F.coalesce(F.col("transaction"), F.lit("\u0000")))
-    candidates = star_links(renamed, key_sets)
     words = F.array_distinct(F.split(F.lower(F.coalesce(F.col("titre"), F.lit(""))), r"[^\p{L}\p{N}]+"))
-    attrs = listings.select(F.col("annonce_id"), F.col("prix_mad").cast("double").alias("p"),
-                            F.col("surface_m2").alias("s"), words.alias("w"))
-    a = attrs.select(*[F.col(c).alias(f"a_{c}") for c in attrs.columns])
-    b = attrs.select(*[F.col(c).alias(f"b_{c}") for c in attrs.columns])
-    pairs = candidates.join(a, F.col("src") == F.col("a_annonce_id")).join(b, F.col("dst") == F.col("b_annonce_id"))
-    overlap = F.size(F.array_intersect("a_w", "b_w")) / F.greatest(F.size(F.array_union("a_w", "b_w")), F.lit(1))
-    close = ((F.abs(F.col("a_p") - F.col("b_p")) <= F.lit(max_price_gap) * F.least("a_p", "b_p"))
+    place = ["ville", "quartier", "type_bien", "transaction", "nb_chambres"]
+    rows = listings.select(
+        F.col("annonce_id").alias("id"), F.xxhash64(*place).alias("place"), F.struct(*place).alias("where"),
+        F.col("prix_mad").cast("double").alias("p"), F.col("surface_m2").alias("s"), F.array_sort(words).alias("w"))
+    alike = ["place", "where", "p", "s", "w"]
+    heads = rows.groupBy(*alike).agg(F.min("id").alias("id"))
+    copies = rows.withColumnRenamed("id", "src").join(heads.withColumnRenamed("id", "dst"), alike).select(
+        "src", "dst").filter(F.col("src") != F.col("dst"))
+
+    ranked = F.array_sort(F.transform("w", lambda x: F.struct(F.xxhash64(x).alias("h"), x.alias("word"))))
+    needed = F.size("w") - F.ceil(F.size("w") * min_title_overlap - 1e-9) + 1
+    cells = heads.select(
+        "id", *alike, F.floor(F.log("p") / F.log(F.lit(1 + max_price_gap))).alias("pc"),
+        F.floor(F.col("s") / max_surface_gap).alias("sc"),
+        F.explode(F.slice(ranked, F.lit(1), needed.cast("int"))["word"]).alias("word"))
+    near = [F.lit(d) for d in (-1, 0, 1)]
+    visits = cells.withColumn("pc", F.explode(F.transform(F.array(*near), lambda d: F.col("pc") + d))).withColumn(
+        "sc", F.explode(F.transform(F.array(*near), lambda d: F.col("sc") + d)))
+    keys = ["place", "pc", "sc", "word"]
+    a = cells.select(*keys, *[F.col(c).alias(f"a_{c}") for c in ("id", "where", "p", "s", "w")])
+    b = visits.select(*keys, *[F.col(c).alias(f"b_{c}") for c in ("id", "where", "p", "s", "w")])
+    overlap = F.size(F.array_intersect("a_w", "b_w")) / F.size(F.array_union("a_w", "b_w"))
+    close = ((F.col("b_id") < F.col("a_id")) & F.col("a_where").eqNullSafe(F.col("b_where"))
+             & (F.abs(F.col("a_p") - F.col("b_p")) <= F.lit(max_price_gap) * F.least("a_p", "b_p"))
              & (F.abs(F.col("a_s") - F.col("b_s")) <= max_surface_gap) & (overlap >= min_title_overlap))
-    return pairs.filter(close).select("src", "dst")
+    pairs = a.join(b, keys).filter(close).select(F.col("a_id").alias("src"), F.col("b_id").alias("dst")).distinct()
+    return copies.unionByName(pairs)
 
 
 def district_spelling_clusters(spellings: DataFrame) -> DataFrame:

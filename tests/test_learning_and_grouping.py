@@ -130,3 +130,24 @@ def test_feed_manifest_and_declared_counts(spark, data_root):
             assert recon[name]["diff"] is None and recon[name]["matches"] is None
         else:
             assert recon[name]["diff"] == records - declared
+
+
+def test_links_reach_every_close_pair(spark, sf001):
+    import re
+    from itertools import combinations
+
+    from immolake.operators.similarity import connected_components, near_duplicate_links
+    from immolake.plans.inputs import clean_from_staging
+
+    clean = clean_from_staging(spark, sf001).checkpoint()
+    blocks = {}
+    for r in clean.collect():
+        words = set(re.split(r"[\W_]+", (r["titre"] or "").lower()))
+        key = (r["ville"], r["quartier"], r["type_bien"], r["transaction"], r["nb_chambres"])
+        blocks.setdefault(key, []).append((r["annonce_id"], float(r["prix_mad"]), r["surface_m2"], words))
+    close = [(a[0], b[0]) for rows in blocks.values() for a, b in combinations(rows, 2)
+             if abs(a[1] - b[1]) <= 0.05 * min(a[1], b[1]) and abs(a[2] - b[2]) <= 2
+             and len(a[3] & b[3]) >= 0.8 * len(a[3] | b[3])]
+    group = {r["node"]: r["component"] for r in connected_components(near_duplicate_links(clean)).collect()}
+    assert close and all(group.get(a, a) == group.get(b, b) for a, b in close)
+    assert len(group) == len({x for pair in close for x in pair})
