@@ -6,7 +6,9 @@ bytes; the windows of one anchor position form one stretch of text.  Stretches
 that occur once are done, exact copies of a stretch are counted, and only distinct
 stretches that share an anchor are compared: an enhanced suffix array over them is
 scanned with a stack for its common-prefix intervals, and an interval whose
-occurrences have different left neighbours is a maximal repeat.
+occurrences have different left neighbours is a maximal repeat.  An anchor that
+stands in very many different stretches isn't gathered: Spark counts the hashes of
+their single windows instead.
 """
 
 from __future__ import annotations
@@ -26,6 +28,8 @@ LENGTH = 400
 GRAM = 64
 # Stretches whose suffixes one task sorts together.
 STRETCHES_PER_GROUP = 3000
+# Different stretches of one anchor that are still compared by one task.
+STRETCHES_PER_ANCHOR = 10_000
 # Long texts are marked in overlapping parts of this many bytes.
 PART = 1 << 23
 
@@ -165,6 +169,27 @@ def add_span(spans: list[int], start: int, end: int) -> None:
         spans += [start, end]
 
 
+def repeated_windows(pieces: DataFrame, length: int, folder: str) -> DataFrame:
+    """``(anchor, digest, part)``: what repeated windows cover of each stretch ``(anchor, digest, piece)``.
+
+    Every window is hashed and counted among those of its anchor.  The windows of a
+    stretch all hold the anchor, so they overlap and cover one span.
+    """
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names = [np.array([xxh3_64_intdigest(p[i: i + length]) for i in range(len(p) - length + 1)], np.uint64)
+                     .view(np.int64) for p in batch["piece"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch["anchor"], batch["digest"], pa.array(names, pa.list_(pa.int64()))],
+                                             ["anchor", "digest", "names"])
+
+    named = materialize(pieces.mapInArrow(name, "anchor long, digest long, names array<bigint>"), folder)
+    windows = named.select("anchor", "digest", F.posexplode("names").alias("at", "name"))
+    twice = windows.groupBy("anchor", "name").count().filter("count > 1")
+    return windows.join(twice, ["anchor", "name"], "left_semi").groupBy("anchor", "digest").agg(
+        F.array(F.min("at"), F.max("at") + F.lit(length)).alias("part"))
+
+
 def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     """``(text_key, spans)`` for texts with repeated strings; spans are ``(at, [from, to, ...])`` relative to ``at``.
 
@@ -194,13 +219,16 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
         F.col("all") > 1).select("anchor", "kinds")
     repeated = materialize(kinds.join(shared, "anchor"), f"{folder}/repeated")
 
-    mixed = repeated.filter(F.col("kinds") > 1)
+    def pieces_of(mixed: DataFrame) -> DataFrame:
+        wanted = mixed.select("sample.*", "anchor", "digest").groupBy("text_key", "copy").agg(
+            F.collect_list(F.struct("start", "windows", "anchor", "digest")).alias("wanted"))
+        return texts.join(wanted, ["text_key", "copy"]).select("text", F.inline("wanted")).select(
+            "anchor", "digest", F.expr(f"substring(text, start + 1, windows + {length - 1})").alias("piece"))
+
+    mixed = repeated.filter(F.col("kinds").between(2, STRETCHES_PER_ANCHOR))
+    crowded = repeated.filter(F.col("kinds") > STRETCHES_PER_ANCHOR)
     groups = mixed.count() // STRETCHES_PER_GROUP + 1
-    wanted = mixed.select("sample.*", "anchor", "digest").groupBy("text_key", "copy").agg(
-        F.collect_list(F.struct("start", "windows", "anchor", "digest")).alias("wanted"))
-    pieces = texts.join(wanted, ["text_key", "copy"]).select("text", F.inline("wanted")).select(
-        F.pmod("anchor", F.lit(groups)).alias("group"), "anchor", "digest",
-        F.expr(f"substring(text, start + 1, windows + {length - 1})").alias("piece"))
+    pieces = pieces_of(mixed).withColumn("group", F.pmod("anchor", F.lit(groups)))
 
     def compare(group: pa.Table) -> pa.Table:
         found = {(a, d): p for a, d, p in zip(*(group[c].to_pylist() for c in ("anchor", "digest", "piece")))}
@@ -210,6 +238,8 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
             list(zip(*rows)) or [()] * 3, (pa.int64(), pa.int64(), pa.list_(pa.int32())))], ["anchor", "digest", "part"])
 
     compared = pieces.groupBy("group").applyInArrow(compare, "anchor long, digest long, part array<int>")
+    if not crowded.isEmpty():
+        compared = compared.unionByName(repeated_windows(pieces_of(crowded), length, f"{folder}/windows"))
     whole = F.array(F.lit(0), F.col("sample.windows") + F.lit(length - 1))
     parts = materialize(repeated.join(compared, ["anchor", "digest"], "left").select(
         "anchor", "digest", F.when(F.col("copies") > 1, whole).otherwise(F.col("part")).alias("part")).filter(

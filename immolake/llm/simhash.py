@@ -16,7 +16,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -58,16 +58,23 @@ def fingerprint(text: bytes | None, shingle: int = 3) -> int:
     return int(np.packbits(2 * counts > len(starts), bitorder="little").view(np.uint64)[0])
 
 
+def row_key() -> Column:
+    """Tells rows apart by ``doc_id`` and ``text``; only repeated rows share a key."""
+    return F.concat_ws(":", F.col("doc_id").cast("string"), F.xxhash64("text"))
+
+
 def fingerprints(documents: DataFrame, shingle: int = 3) -> DataFrame:
-    """``(doc_id, fingerprint)``, the fingerprint's 64 bits as a signed long."""
+    """``(doc_id, row_key, fingerprint)``, the fingerprint's 64 bits as a signed long."""
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = np.array([fingerprint(t.as_py(), shingle) for t in batch["text"]], np.uint64).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(values)], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["row_key"], pa.array(values)],
+                                             ["doc_id", "row_key", "fingerprint"])
 
-    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
-    return texts.mapInArrow(of_batches, "doc_id long, fingerprint long")
+    texts = documents.select(F.col("doc_id").cast("long"), row_key().alias("row_key"),
+                             F.col("text").cast("binary").alias("text"))
+    return texts.mapInArrow(of_batches, "doc_id long, row_key string, fingerprint long")
 
 
 def _split(points: np.ndarray, rng: np.random.Generator) -> tuple[np.uint64, int] | None:
@@ -175,6 +182,24 @@ def fingerprint_links(nodes: DataFrame, reach: int) -> DataFrame:
     return dealt.groupBy("shard").applyInArrow(link, "src long, dst long")
 
 
+def _groups(documents: DataFrame, shingle: int, reach: int) -> tuple[DataFrame, DataFrame]:
+    """The documents' fingerprints, and the ``first`` row of the group of each distinct fingerprint.
+
+    The first row has the smallest ``doc_id``; rows without one come last.
+    """
+    folder = run_folder(documents.sparkSession, "simhash")
+    marked = materialize(fingerprints(documents, shingle), f"{folder}/fingerprints")
+    row = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "row_key")
+    nodes = materialize(marked.groupBy("fingerprint").agg(F.min(row).alias("own_first")), f"{folder}/nodes")
+    links = materialize(fingerprint_links(nodes, reach), f"{folder}/links")
+    groups = connected_components(links).select(F.col("node").alias("fingerprint"), "component")
+    joined = nodes.join(groups, "fingerprint")
+    firsts = joined.groupBy("component").agg(F.min("own_first").alias("first"))
+    linked = joined.join(firsts, "component").select("fingerprint", "first")
+    return marked, nodes.join(linked, "fingerprint", "left").select(
+        "fingerprint", F.coalesce("first", "own_first").alias("first"))
+
+
 def near_duplicates(documents: DataFrame, shingle: int = 3, reach: int = 2) -> DataFrame:
     """Groups of near-duplicate documents: ``(doc_id, fingerprint, component_id)``, one row per input row.
 
@@ -182,17 +207,20 @@ def near_duplicates(documents: DataFrame, shingle: int = 3, reach: int = 2) -> D
     linked, and links are closed transitively; ``component_id`` is the smallest
     ``doc_id`` of the group.  NULL, empty and blank texts have fingerprint zero
     and are linked like any other; a NULL ``doc_id`` keeps its row and never
-    names a group.  Other columns are not carried along.
+    names a group that has another.  Other columns are not carried along.
     """
-    folder = run_folder(documents.sparkSession, "simhash")
-    marked = materialize(fingerprints(documents, shingle), f"{folder}/fingerprints")
-    nodes = materialize(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), f"{folder}/nodes")
-    links = materialize(fingerprint_links(nodes, reach), f"{folder}/links")
-    groups = connected_components(links).select(F.col("node").alias("fingerprint"), "component")
-    joined = nodes.join(groups, "fingerprint")
-    names = joined.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    linked = joined.join(names, "component").select("fingerprint", "component_id")
-    named = nodes.join(linked, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("component_id", "first_id").alias("component_id"))
-    return marked.join(named, "fingerprint").select(
-        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+    marked, groups = _groups(documents, shingle, reach)
+    return marked.join(groups, "fingerprint").select(
+        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
+        F.col("first.doc_id").alias("component_id"))
+
+
+def without_near_duplicates(documents: DataFrame, shingle: int = 3, reach: int = 2) -> DataFrame:
+    """One row of each group of near duplicates, all columns: the one with the smallest ``doc_id``.
+
+    Rows without an id stay only where no row of their group has one.  Different
+    texts under one id are judged apart; of a repeated row one stays.
+    """
+    first = _groups(documents, shingle, reach)[1].select(F.col("first.row_key").alias("_row")).distinct()
+    return documents.withColumn("_row", row_key()).join(first, "_row", "left_semi").dropDuplicates(["_row"]).select(
+        documents.columns)

@@ -45,6 +45,17 @@ def test_near_duplicates_match_all_pairs(spark, sf0001):
     assert {r[0]: (r[1], r[2]) for r in simhash.near_duplicates(docs).collect()} == want
 
 
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    story, other = " ".join(f"word{i}" for i in range(400)), " ".join(f"other{i}" for i in range(400))
+    rows = [(5, story, "a"), (3, story.upper(), "b"), (5, other, "c"), (None, story, "d"), (None, "no id", "e"),
+            (7, None, "f"), (8, "", "g"), (9, "alone", "h"), (9, "alone", "h")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, fingerprint string")
+    kept = simhash.without_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted(r["fingerprint"] for r in kept.collect()) == ["b", "c", "e", "f", "h"]
+    assert simhash.without_near_duplicates(docs.limit(0)).count() == 0
+
+
 def test_shards_lose_no_close_pair():
     rng = np.random.default_rng(3)
     base = rng.integers(0, 2**64, 400, np.uint64)
@@ -82,7 +93,9 @@ def test_suffix_array_covers_what_brute_force_covers():
             assert bytes(marks) == want
 
 
-def test_repeated_text_matches_brute_force(spark):
+@pytest.mark.parametrize("per_anchor", [repeats.STRETCHES_PER_ANCHOR, 1])
+def test_repeated_text_matches_brute_force(spark, monkeypatch, per_anchor):
+    monkeypatch.setattr(repeats, "STRETCHES_PER_ANCHOR", per_anchor)
     rng = random.Random(2)
     word = lambda: "".join(rng.choices("abcdeé", k=rng.randint(2, 9)))
     passage = " ".join(word() for _ in range(90))
