@@ -194,16 +194,21 @@ def clean_listings(staged: DataFrame, rules: ListingRules, keep: Sequence[str] =
     return conform_clean(clean_unconformed(staged, rules, keep), keep)
 
 
+def first_copy_reasons(staged: DataFrame, rules: ListingRules) -> DataFrame:
+    """``(row_tag, date_extraction, reason)`` of the first copy of each listing id: the first failed rule, or ``kept``."""
+    return with_parsed_measures(first_copies(staged, rules)).select(
+        ROW_TAG, "date_extraction", reject_reason(rules).alias("reason"))
+
+
 def label_rows(staged: DataFrame, rules: ListingRules) -> DataFrame:
-    """Every staged row with ``reason``: ``later_copy``, the first failed rule, or ``kept``.
+    """Every staged row as delivered, with ``reason``: ``later_copy``, the first failed rule, or ``kept``.
 
     The first copies come from the skew-safe keep-first step; the other rows are
     found by joining back on the row tag, a key unique per row, so no listing id
     group ever has to be gathered in one task.
     """
-    tagged = apply_null_tokens(with_row_tag(staged), LISTING_COLUMNS, rules.null_tokens)
-    firsts = keep_first(tagged, ["annonce_id"], _ordering(tagged))
-    firsts = with_parsed_measures(firsts).select(ROW_TAG, reject_reason(rules).alias("reason"))
+    tagged = with_row_tag(staged)
+    firsts = first_copy_reasons(tagged, rules).select(ROW_TAG, "reason")
     return (
         tagged.join(firsts, ROW_TAG, "left")
         .withColumn("reason", F.coalesce(F.col("reason"), F.lit("later_copy")))

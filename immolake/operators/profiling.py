@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from immolake.config import LISTING_COLUMNS, ListingRules
 from immolake.functions import is_blank, normalize_city, null_tokens, parse_date, parse_number, utc_date
-from immolake.operators.cleaning import KEPT, REJECT_REASONS, label_rows
+from immolake.operators.cleaning import KEPT, REJECT_REASONS, first_copy_reasons
 
 NUMERIC_COLUMNS: tuple[str, ...] = ("prix", "surface", "nb_chambres", "nb_salles_bain", "etage", "annee_construction")
 
@@ -107,9 +107,13 @@ def city_spellings(staged: DataFrame, rules: ListingRules) -> DataFrame:
 
 
 def reasons(staged: DataFrame, rules: ListingRules) -> DataFrame:
-    """Rows per outcome: kept, or the first cleaning rule failed; every reason listed."""
-    labelled = label_rows(staged, rules)
-    counts = labelled.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
+    """Rows per outcome: kept, or the first cleaning rule failed; every reason listed.
+
+    Later copies are all rows less the first copies, so no row is looked up again.
+    """
+    firsts = first_copy_reasons(staged, rules).groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
+    later = staged.agg(F.count(F.lit(1)).alias("rows")).unionByName(firsts.select((-F.col("rows")).alias("rows")))
+    counts = firsts.unionByName(later.agg(F.sum("rows").alias("rows")).withColumn("reason", F.lit("later_copy")))
     spark = staged.sparkSession
     every = spark.createDataFrame([(r,) for r in (*REJECT_REASONS, KEPT)], "reason string")
     return every.join(counts, "reason", "left").select("reason", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"))
@@ -117,13 +121,14 @@ def reasons(staged: DataFrame, rules: ListingRules) -> DataFrame:
 
 def extraction_scorecard(staged: DataFrame, rules: ListingRules) -> DataFrame:
     """Per extraction: staged rows, first deliveries of non-NULL ids, rows kept, share rejected."""
-    labelled = label_rows(staged, rules)
-    first = F.col("reason") != "later_copy"
-    out = labelled.groupBy("date_extraction").agg(
-        F.count(F.lit(1)).alias("staged_rows"),
-        F.count_if(first & F.col("annonce_id").isNotNull()).alias("new_ids"),
-        F.count_if(F.col("reason") == KEPT).alias("clean_rows"),
-    )
+    names = ["staged_rows", "new_ids", "clean_rows"]
+    nothing = F.lit(0).cast("long")
+    delivered = staged.groupBy("date_extraction").agg(F.count(F.lit(1)).alias("staged_rows")).select(
+        "date_extraction", "staged_rows", nothing.alias("new_ids"), nothing.alias("clean_rows"))
+    firsts = first_copy_reasons(staged, rules).groupBy("date_extraction").agg(
+        nothing.alias("staged_rows"), F.count_if(F.col("reason") != "missing_id").alias("new_ids"),
+        F.count_if(F.col("reason") == KEPT).alias("clean_rows"))
+    out = delivered.unionByName(firsts).groupBy("date_extraction").agg(*[F.sum(c).alias(c) for c in names])
     return out.withColumn("reject_share", (F.col("staged_rows") - F.col("clean_rows")) / F.col("staged_rows"))
 
 

@@ -85,6 +85,11 @@ def test_reasons_account_for_every_row(staged, rules):
     assert sum(counts.values()) == len(GOLDEN)
 
 
+def test_rejected_rows_stay_as_delivered(staged, rules):
+    labelled = label_rows(staged, rules).drop("reason")
+    assert labelled.select(staged.columns).exceptAll(staged).isEmpty() and labelled.count() == staged.count()
+
+
 def test_star_dimensions_and_fact(spark, clean):
     dates = star.dim_date(clean)
     locations = star.dim_location(clean)
