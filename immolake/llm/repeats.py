@@ -219,16 +219,15 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
         F.col("all") > 1).select("anchor", "kinds")
     repeated = materialize(kinds.join(shared, "anchor"), f"{folder}/repeated")
 
-    def pieces_of(mixed: DataFrame) -> DataFrame:
-        wanted = mixed.select("sample.*", "anchor", "digest").groupBy("text_key", "copy").agg(
-            F.collect_list(F.struct("start", "windows", "anchor", "digest")).alias("wanted"))
-        return texts.join(wanted, ["text_key", "copy"]).select("text", F.inline("wanted")).select(
-            "anchor", "digest", F.expr(f"substring(text, start + 1, windows + {length - 1})").alias("piece"))
-
-    mixed = repeated.filter(F.col("kinds").between(2, STRETCHES_PER_ANCHOR))
-    crowded = repeated.filter(F.col("kinds") > STRETCHES_PER_ANCHOR)
+    # One pass over the texts cuts out the stretches for both ways of comparing them.
+    wanted = repeated.filter("kinds > 1").select("sample.*", "anchor", "digest", "kinds").groupBy(
+        "text_key", "copy").agg(F.collect_list(F.struct("start", "windows", "anchor", "digest", "kinds")).alias("wanted"))
+    pieces = materialize(texts.join(wanted, ["text_key", "copy"]).select("text", F.inline("wanted")).select(
+        "anchor", "digest", "kinds", F.expr(f"substring(text, start + 1, windows + {length - 1})").alias("piece")),
+        f"{folder}/pieces")
+    mixed = pieces.filter(F.col("kinds") <= STRETCHES_PER_ANCHOR).drop("kinds")
+    crowded = pieces.filter(F.col("kinds") > STRETCHES_PER_ANCHOR).drop("kinds")
     groups = mixed.count() // STRETCHES_PER_GROUP + 1
-    pieces = pieces_of(mixed).withColumn("group", F.pmod("anchor", F.lit(groups)))
 
     def compare(group: pa.Table) -> pa.Table:
         found = {(a, d): p for a, d, p in zip(*(group[c].to_pylist() for c in ("anchor", "digest", "piece")))}
@@ -237,9 +236,10 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
         return pa.table([pa.array(c, t) for c, t in zip(
             list(zip(*rows)) or [()] * 3, (pa.int64(), pa.int64(), pa.list_(pa.int32())))], ["anchor", "digest", "part"])
 
-    compared = pieces.groupBy("group").applyInArrow(compare, "anchor long, digest long, part array<int>")
+    compared = mixed.withColumn("group", F.pmod("anchor", F.lit(groups))).groupBy("group").applyInArrow(
+        compare, "anchor long, digest long, part array<int>")
     if not crowded.isEmpty():
-        compared = compared.unionByName(repeated_windows(pieces_of(crowded), length, f"{folder}/windows"))
+        compared = compared.unionByName(repeated_windows(crowded, length, f"{folder}/windows"))
     whole = F.array(F.lit(0), F.col("sample.windows") + F.lit(length - 1))
     parts = materialize(repeated.join(compared, ["anchor", "digest"], "left").select(
         "anchor", "digest", F.when(F.col("copies") > 1, whole).otherwise(F.col("part")).alias("part")).filter(
