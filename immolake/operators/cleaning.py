@@ -118,6 +118,19 @@ def validated(df: DataFrame, rules: ListingRules) -> DataFrame:
     )
 
 
+def label_columns(rules: ListingRules) -> dict[str, Column]:
+    """City, district, type and transaction: normalised, and filled in where the rules say so."""
+    transaction = normalize_label("transaction")
+    if rules.impute_transaction_as is not None:
+        transaction = F.coalesce(transaction, F.lit(rules.impute_transaction_as))
+    return {
+        "ville": normalize_city("ville", rules.city_fold_from, rules.city_fold_to),
+        "quartier": F.coalesce(normalize_label("quartier"), F.lit(rules.default_district)),
+        "type_bien": F.coalesce(normalize_label("type_bien"), F.lit(rules.default_type)),
+        "transaction": transaction,
+    }
+
+
 def enriched(df: DataFrame, rules: ListingRules, keep: Sequence[str] = ()) -> DataFrame:
     """Typed, imputed, normalised listing with its derived features, before storage casts.
 
@@ -129,17 +142,11 @@ def enriched(df: DataFrame, rules: ListingRules, keep: Sequence[str] = ()) -> Da
     floor_ = F.coalesce(parse_int("etage"), F.lit(float(rules.default_floor)))
     year = F.coalesce(parse_int("annee_construction"), F.lit(float(rules.default_year_built)))
     day = F.coalesce(parse_date("date_publication", rules.date_formats), F.lit(rules.as_of_date))
-    transaction = normalize_label("transaction")
-    if rules.impute_transaction_as is not None:
-        transaction = F.coalesce(transaction, F.lit(rules.impute_transaction_as))
     out = df.select(
         F.col("annonce_id"),
         day.alias("date_publication"),
         F.col("titre"),
-        normalize_city("ville", rules.city_fold_from, rules.city_fold_to).alias("ville"),
-        F.coalesce(normalize_label("quartier"), F.lit(rules.default_district)).alias("quartier"),
-        F.coalesce(normalize_label("type_bien"), F.lit(rules.default_type)).alias("type_bien"),
-        transaction.alias("transaction"),
+        *[value.alias(name) for name, value in label_columns(rules).items()],
         F.col("_price").alias("prix_mad"),
         F.col("_surface").alias("surface_m2"),
         rooms.alias("nb_chambres"),

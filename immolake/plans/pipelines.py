@@ -51,6 +51,15 @@ def _fail(wh: Warehouse, run_id: str, stage: str, started: _dt.datetime, rows_in
     log.error("%s failed: %s", stage, err)
 
 
+def check_clean(candidate: DataFrame) -> None:
+    """Raise unless the clean rows fit their storage types and have unique ids."""
+    quality.require_clean(
+        quality.check_types(candidate, CLEAN_TEXT_LIMITS, CLEAN_MONEY_COLUMNS, CLEAN_INTEGER_COLUMNS),
+        quality.check_not_null(candidate, ["annonce_id"]),
+        quality.check_unique(candidate, ["annonce_id"]),
+    )
+
+
 def run_clean(wh: Warehouse, rules: ListingRules, run_id: str | None = None,
               staged: DataFrame | None = None) -> StageResult:
     """Staging to clean: clean, check lengths, precision and keys, then reload the clean table.
@@ -67,11 +76,7 @@ def run_clean(wh: Warehouse, rules: ListingRules, run_id: str | None = None,
         source = with_row_tag(delivery_columns(source)).observe(seen, F.count(F.lit(1)).alias("rows"))
         candidate = clean_unconformed(source, rules).checkpoint(eager=True)
         rows_in = int(seen.get["rows"])
-        quality.require_clean(
-            quality.check_types(candidate, CLEAN_TEXT_LIMITS, CLEAN_MONEY_COLUMNS, CLEAN_INTEGER_COLUMNS),
-            quality.check_not_null(candidate, ["annonce_id"]),
-            quality.check_unique(candidate, ["annonce_id"]),
-        )
+        check_clean(candidate)
         rows_out = candidate.count()
         wh.reload(conform_clean(candidate), "clean", "cls_annonces")
     except Exception as err:

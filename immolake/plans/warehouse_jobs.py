@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from immolake import schemas
-from immolake.operators import quality, star
+from immolake.operators import history, quality, star
 from immolake.plans import pipelines
 from immolake.plans.incremental import IncrementalCleanTable, incremental_load
 from immolake.plans.inputs import clean_from_staging, run_rules, staged_listings, table_path
@@ -123,6 +123,13 @@ def incremental_listing_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental_load(table, staged, run_rules(spark))
 
 
+def listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every listing with its period of validity, stored beside the clean table."""
+    wh = fresh_warehouse(spark)
+    wh.replace(history.listing_versions(staged_listings(spark, data_dir), run_rules(spark)), "clean", "listing_history")
+    return wh.read("clean", "listing_history")
+
+
 JDBC_COLUMNS = ("annonce_id", "date_publication", "ville", "quartier", "prix_mad", "surface_m2", "prix_m2")
 
 
