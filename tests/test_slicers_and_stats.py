@@ -102,3 +102,17 @@ def test_heavy_hitter_sketch_bounds(spark):
         if k in got:
             assert c >= 0.009 * n
             assert c - 0.001 * n <= got[k] <= c
+
+
+def test_quantiles_of_a_group_spread_over_ranges(spark):
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    earlier = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        df = spark.range(5000).selectExpr("if(id % 10 = 0, 'small', 'large') AS g", "double(pmod(hash(id), 700)) AS v")
+        got = {r["g"]: r for r in quantiles.exact_quantiles(df, ["g"], "v", {"q1": 0.25, "med": 0.5, "q3": 0.75}).collect()}
+    finally:
+        spark.conf.set(coalesce, earlier)
+    for g, values in df.toPandas().groupby("g")["v"]:
+        assert got[g]["n"] == len(values)
+        assert [got[g][q] for q in ("q1", "med", "q3")] == pytest.approx(values.quantile([0.25, 0.5, 0.75]).tolist())
