@@ -55,6 +55,23 @@ def test_likelihood_prefers_the_usual_order(spark):
     assert all(s["log_probability"] <= 1e-4 for s in scored.values())
 
 
+def test_likelihood_tells_rare_words_apart(spark, monkeypatch):
+    rng = random.Random(7)
+    words = [f"w{i}{'aeiou'[i % 5]}" for i in range(300) for _ in range(310 - i)]
+    rng.shuffle(words)
+    texts = [" ".join(words[i: i + 50]) for i in range(0, len(words), 50)]
+    frame = ["w0a", "w1e", "w2i"] * 10
+    known = " ".join(w for i, f in enumerate(frame) for w in (f, f"w{150 + 5 * (i % 20)}a"))
+    # Made-up junk: the same text with each of its content words replaced by one that occurs nowhere else.
+    junk = " ".join(w for i, f in enumerate(frame) for w in (f, f"zq{i}xa"))
+    docs = spark.createDataFrame([*enumerate(texts), (9000, known), (9001, junk)], "doc_id long, text string")
+    scores = {r[0]: r["mean_log_probability"] for r in likelihood.score_documents(docs).collect()}
+    assert scores[9000] > scores[9001] + 1
+    monkeypatch.setattr(likelihood, "LISTED", 150)
+    joined = {r[0]: r["mean_log_probability"] for r in likelihood.score_documents(docs).collect()}
+    assert joined.keys() == scores.keys() and all(abs(joined[i] - scores[i]) < 1e-3 for i in scores)
+
+
 def test_pipeline_keeps_clean_documents_and_survives_odd_ones(spark, odd_dir):
     out = corpus_pipeline.run(spark, odd_dir)
     total = spark.read.parquet(f"{odd_dir}/documents.parquet").filter(F.trim("text") != "").count()
