@@ -1,9 +1,9 @@
 """Finding benchmark items in training documents, also when they were edited.
 
-Word trigrams of the items are counted over the whole corpus.  Of every few
-neighbouring trigrams the rarest becomes a seed, so each part of an item keeps
-one whatever the counts are.  Seeds found in a document join its passage to the
-item, and Smith-Waterman alignment of their words scores the pair.
+Every word trigram of an item is a seed: one that is left unchanged joins a
+document's passage to the item, however often it or its neighbours occur in the
+corpus.  Passages that hold too few of the item's words are passed over, which loses
+none that could score enough, and Smith-Waterman alignment of the words scores the rest.
 """
 
 from __future__ import annotations
@@ -20,8 +20,6 @@ from pyspark.sql import functions as F
 from immolake.llm.words import words_of
 
 SEED_WORDS = 3
-# One seed is kept of so many neighbouring trigrams.
-SEED_WINDOW = 4
 # Alignment scores of words; an exact copy of an item scores its number of words.
 MATCH, MISMATCH, GAP = 1.0, -0.5, -0.5
 MIN_SCORE = 0.5
@@ -38,8 +36,11 @@ class ItemIndex:
                                np.int64) for _, t in items]
         per_item = [self.grams(w) for w in self.words]
         self.codes = np.unique(np.concatenate([np.zeros(0, np.int64), *per_item]))
-        self.item_grams = [np.searchsorted(self.codes, g) for g in per_item]
-        self.seeds: dict[int, list[tuple[int, int]]] = {}
+        item_grams = [np.searchsorted(self.codes, g) for g in per_item]
+        self.seeds: dict[int, list[tuple[int, int]]] = defaultdict(list)
+        for item, grams in enumerate(item_grams):
+            for offset, gram in enumerate(grams.tolist()):
+                self.seeds[gram].append((item, offset))
 
     def grams(self, words: np.ndarray) -> np.ndarray:
         """A code for each run of ``SEED_WORDS`` words; negative when one of them is in no item."""
@@ -62,23 +63,12 @@ class ItemIndex:
         hit = self.codes[place] == grams[at] if len(at) else np.zeros(0, bool)
         return words, at[hit], place[hit]
 
-    def choose_seeds(self, counts: np.ndarray) -> None:
-        """Keep the rarest trigram of each ``SEED_WINDOW`` neighbours in an item, of those that occur at all."""
-        seeds = defaultdict(set)
-        counts = np.where(counts > 0, counts, np.iinfo(np.int64).max)
-        for item, grams in enumerate(self.item_grams):
-            for first in range(max(1, len(grams) - SEED_WINDOW + 1) if len(grams) else 0):
-                near = grams[first: first + SEED_WINDOW]
-                best = int(counts[near].argmin())
-                seeds[int(near[best])].add((item, first + best))
-        self.seeds = {gram: sorted(places) for gram, places in seeds.items()}
-
     def matches(self, text: bytes, min_score: float) -> list[tuple[int, float, int, int]]:
         """``(item_id, score, first word, last word)`` of each item found in a lower-cased text, its best passage."""
         words, at, grams = self.read(text)
         starts = defaultdict(set)
         for place, gram in zip(at.tolist(), grams.tolist()):
-            for item, offset in self.seeds.get(gram, ()):
+            for item, offset in self.seeds[gram]:
                 starts[item].add(place - offset)
         found = []
         for item, places in starts.items():
@@ -134,28 +124,6 @@ def _indexes(benchmark: DataFrame) -> Iterator[ItemIndex]:
             yield ItemIndex(sorted((r["item_id"], r["text"]) for r in rows))
 
 
-def _with_seeds(documents: DataFrame, index: ItemIndex):
-    """The index, broadcast, with seeds chosen by the trigrams' counts in all documents."""
-    context = documents.sparkSession.sparkContext
-    shared = context.broadcast(index)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(shared.value.codes), np.int64)
-        for batch in batches:
-            for text in batch["text"]:
-                _, _, grams = shared.value.read(text.as_py() or b"")
-                np.add.at(counts, grams, 1)
-        seen = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["gram", "n"])
-
-    totals = np.zeros(len(index.codes), np.int64)
-    lowered = documents.select(_lowered("text").alias("text"))
-    for gram, n in lowered.mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n")).collect():
-        totals[gram] = n
-    index.choose_seeds(totals)
-    return context.broadcast(index)
-
-
 def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """Leaked items: ``(doc_id, item_id, score, first_word, last_word)``, one row per document and item.
 
@@ -168,7 +136,7 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, min_score: float
     schema = "doc_id long, item_id long, score double, first_word int, last_word int"
     found = None
     for index in _indexes(benchmark):
-        shared = _with_seeds(documents, index)
+        shared = documents.sparkSession.sparkContext.broadcast(index)
 
         def match(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -189,7 +157,7 @@ def without_leaks(documents: DataFrame, benchmark: DataFrame, min_score: float =
     """The rows of ``documents``, all columns, whose ``text`` holds no benchmark item."""
     names = documents.columns
     for index in _indexes(benchmark):
-        shared = _with_seeds(documents, index)
+        shared = documents.sparkSession.sparkContext.broadcast(index)
 
         def clean(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:

@@ -132,6 +132,20 @@ def test_exact_and_edited_benchmark_items_are_found(spark):
     assert decontaminate.benchmark_leaks(docs, tests.limit(0)).count() == 0
 
 
+def test_edited_items_are_found_beside_exact_copies(spark):
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choices("abcdefgh", k=5))
+    items = [[word() for _ in range(36)] for _ in range(20)]
+    # Made-up leaks: exact copies of every item, and copies with every sixth word replaced.
+    exact = [" ".join(i) for i in items] * 3
+    edited = [" ".join(w if at % 6 else word() for at, w in enumerate(i)) for i in items]
+    docs = spark.createDataFrame(list(enumerate(exact + edited)), "doc_id long, text string")
+    tests = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontaminate.benchmark_leaks(docs, tests).collect()}
+    assert found == {(i, i % 20) for i in range(80)}
+    assert decontaminate.without_leaks(docs, tests).isEmpty()
+
+
 def test_neighbours_recall_and_scores(spark, sf0001):
     table = spark.read.parquet(f"{sf0001}/embeddings.parquet").select("vec_id", "embedding")
     odd = [(9000, None), (9050, [0.0] * 64), (9100, [float("nan")] * 64), (9150, [None] + [1.0] * 63), (9200, [1.0])]
