@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from immolake.llm.licence_texts import KNOWN_LICENCES
+from immolake.llm.licence_texts import FULL_TEXT_DIGESTS, KNOWN_LICENCES
 
 # Known licences are broadcast up to this many digests (about 100 bytes each).
 BROADCAST_MAX_DIGESTS = 200_000
@@ -54,9 +54,10 @@ def _whole(lines: Column) -> Column:
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
-    """The library's own list: ``(licence, text)``."""
-    return spark.createDataFrame([(k, t) for k, texts in KNOWN_LICENCES.items() for t in texts],
-                                 "licence string, text string")
+    """The library's own list: ``(licence, text, digest)``, with either the text or its canonical digest."""
+    texts = [(k, t, None) for k, texts in KNOWN_LICENCES.items() for t in texts]
+    digests = [(k, None, d) for k, digests in FULL_TEXT_DIGESTS.items() for d in digests]
+    return spark.createDataFrame(texts + digests, "licence string, text string, digest string")
 
 
 def scan_licences(documents: DataFrame, known: DataFrame) -> DataFrame:
@@ -66,11 +67,15 @@ def scan_licences(documents: DataFrame, known: DataFrame) -> DataFrame:
     ``line``, with the line's number from 1.  NULL or empty texts match
     nothing; repeated documents are reported once per row; of two names with
     one digest the smaller is used.  Other columns are not carried along.
+    ``known`` has ``licence`` and ``text``, and may have ``digest`` for licences
+    whose text isn't given.
     """
-    digests = (with_canonical_lines(known.select("licence", "text"))
-               .select("licence", _whole(F.col("lines")).alias("canonical"))
-               .filter((F.col("canonical") != "") & F.col("licence").isNotNull())
-               .groupBy(canonical_digest(F.col("canonical")).alias("digest")).agg(F.min("licence").alias("licence")))
+    given = F.col("digest") if "digest" in known.columns else F.lit(None).cast("string").alias("digest")
+    canonical = F.nullif(_whole(F.col("lines")), F.lit(""))
+    digests = (with_canonical_lines(known.select("licence", "text", given))
+               .select("licence", F.coalesce(canonical_digest(canonical), "digest").alias("digest"))
+               .filter(F.col("digest").isNotNull() & F.col("licence").isNotNull())
+               .groupBy("digest").agg(F.min("licence").alias("licence")))
     if digests.count() <= BROADCAST_MAX_DIGESTS:
         digests = F.broadcast(digests)
     lines = with_canonical_lines(documents.select("doc_id", "text"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -50,6 +51,18 @@ def test_licences_survive_spelling_and_copyright_lines(spark):
     assert sorted((r["doc_id"], r["part"], r["line_no"]) for r in found.collect()) == [(0, "text", None), (4, "line", 2)]
 
 
+def test_full_licence_texts_are_known(spark):
+    folder = Path("/usr/share/common-licenses")
+    names = {"Apache-2.0": "Apache-2.0", "BSD": "BSD-3-Clause", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0",
+             "LGPL-2.1": "LGPL-2.1", "LGPL-3": "LGPL-3.0", "MPL-2.0": "MPL-2.0", "CC0-1.0": "CC0-1.0"}
+    texts = {name: (folder / file).read_text() for file, name in names.items()}
+    filled = texts["Apache-2.0"].replace("[yyyy] [name of copyright owner]", "2020 Somebody")
+    rows = [*texts.items(), ("Apache-2.0", filled), ("GPL-3.0", texts["GPL-3.0"].partition("How to Apply")[0])]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    found = licences.scan_licences(docs, licences.known_licences(spark)).filter("part = 'text'").collect()
+    assert {r["doc_id"]: r["licence"] for r in found} == {i: name for i, (name, _) in enumerate(rows)}
+
+
 def test_language_accuracy_on_held_out_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").withColumn("half", F.col("doc_id") % 2)
     model = language.train(docs.filter("half = 0"))
