@@ -14,7 +14,7 @@ their single windows instead.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,8 @@ GRAM = 64
 STRETCHES_PER_GROUP = 3000
 # Different stretches of one anchor that are still compared by one task.
 STRETCHES_PER_ANCHOR = 10_000
+# Bytes that stand for a word when passages are measured in words.
+WORD_BYTES = 4
 # Long texts are marked in overlapping parts of this many bytes.
 PART = 1 << 23
 
@@ -316,6 +318,11 @@ def without_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     keyed = _keyed(documents.select("doc_id", "text"))
     spans = repeated_spans(keyed.select("text_key", "copy", "text"), length)
+    return _without_spans(documents, spans, whole_characters)
+
+
+def _without_spans(documents: DataFrame, spans: DataFrame, in_text: Callable[[bytes, list[int]], list[int]]) -> DataFrame:
+    """``documents`` without the ``(text_key, spans)``, which ``in_text`` turns into spans of whole characters."""
     names = documents.columns
     joined = documents.withColumn("_key", F.unhex(F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256))).join(
         spans.select(F.col("text_key").alias("_key"), F.col("spans").alias("_spans")), "_key", "left")
@@ -327,8 +334,58 @@ def without_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
                 text = text.as_py()
                 if text is not None and spans.is_valid:
                     raw = text.encode()
-                    text = without(raw, whole_characters(raw, merged(spans.as_py()))).decode()
+                    text = without(raw, in_text(raw, merged(spans.as_py()))).decode()
                 texts.append(text)
             yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if c == "text" else batch[c] for c in names], names)
 
     return joined.select(*names, "_spans").mapInArrow(cut, documents.schema)
+
+
+def word_starts(data: np.ndarray) -> np.ndarray:
+    """Where the words of a UTF-8 text start; in scripts without spaces every character is one."""
+    space = (data == 32) | (data >= 9) & (data <= 13)
+    after = np.r_[data[1:], np.uint8(0)]
+    # Kana and Chinese characters; Thai and Lao; Burmese; Khmer.
+    alone = ((data >= 0xE3) & (data <= 0xE9) | (data == 0xF0) | (data == 0xE0) & (after >= 0xB8) & (after <= 0xBB)
+             | (data == 0xE1) & ((after >= 0x80) & (after <= 0x82) | (after >= 0x9E) & (after <= 0x9F)))
+    return np.flatnonzero(~space & (np.r_[True, space[:-1]] | alone))
+
+
+def words_as_numbers(text: bytes) -> bytes:
+    """The text with a hash of ``WORD_BYTES`` bytes for each word, and without what is between them."""
+    data = np.frombuffer(text, np.uint8)
+    starts = word_starts(data)
+    if not len(starts):
+        return b""
+    data = data[starts[0]:]
+    starts = starts - starts[0]
+    place = np.arange(len(data)) - np.repeat(starts, np.diff(starts, append=len(data)))
+    factors = np.cumprod(np.full(int(place.max()) + 1, 0x9E3779B97F4A7C15, np.uint64))
+    # Spaces add nothing, so it doesn't matter which ones follow a word.
+    values = np.where((data == 32) | (data >= 9) & (data <= 13), 0, data.astype(np.uint64) + np.uint64(1))
+    names = np.add.reduceat(values * factors[place], starts)
+    names = (names ^ names >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    return (names >> np.uint64(32)).astype(np.uint32).tobytes()
+
+
+def without_repeated_passages(documents: DataFrame, words: int) -> DataFrame:
+    """``documents`` without the passages of at least so many words that occur more than once.
+
+    Every word covered by a run of ``words`` words that also starts anywhere else
+    is cut from ``text``, with the space after it; spaces between words may differ.
+    All columns and rows stay, a NULL text stays NULL.
+    """
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays(
+                [batch["text_key"], batch["copy"], pa.array([words_as_numbers(t.as_py()) for t in batch["text"]], pa.binary())],
+                ["text_key", "copy", "text"])
+
+    def in_text(text: bytes, spans: list[int]) -> list[int]:
+        starts = np.append(word_starts(np.frombuffer(text, np.uint8)), len(text))
+        return [int(starts[-(-at // WORD_BYTES) if i % 2 == 0 else at // WORD_BYTES]) for i, at in enumerate(spans)]
+
+    numbered = _keyed(documents.select("doc_id", "text")).select("text_key", "copy", "text").mapInArrow(
+        number, "text_key binary, copy long, text binary")
+    return _without_spans(documents, repeated_spans(numbered, words * WORD_BYTES), in_text)

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+import corpus_pipeline
 from immolake.llm import decontaminate, neighbours, repeats, simhash
 
 
@@ -115,6 +116,19 @@ def test_repeated_text_matches_brute_force(spark, monkeypatch, per_anchor):
     assert repeats.repeated_text(docs.limit(0)).count() == 0
 
 
+def test_passages_of_over_fifty_short_words_are_cut(spark):
+    rng = random.Random(9)
+    some = lambda n, size=2: " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=size)) for _ in range(n))
+    short, fifty, one, two, chinese = some(51), some(50, 9), some(40), some(40), "".join(map(chr, rng.sample(range(0x4E00, 0x9F00), 60)))
+    ends = [(some(30), some(30)) for _ in range(9)]
+    middles = [short, short.replace(" ", "\n"), fifty, fifty, f"{one} {two}", one, two, chinese, chinese]
+    kept = ["", "", fifty + " ", fifty + " ", f"{one} {two} ", one + " ", two + " ", "", ""]
+    rows = [(i, f"{a} {m} {b}") for i, ((a, b), m) in enumerate(zip(ends, middles))] + [(20, None), (21, ""), (22, " é ")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    cut = dict(corpus_pipeline.cut_repeated_passages(spark, docs.withColumn("n_chars", F.length("text")), "").select("doc_id", "text").collect())
+    assert cut == {i: f"{a} {k}{b}" for i, ((a, b), k) in enumerate(zip(ends, kept))} | {22: " é "}
+
+
 def test_exact_and_edited_benchmark_items_are_found(spark):
     rng = random.Random(4)
     word = lambda: "".join(rng.choices("abcdefgh", k=5))
