@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from immolake.llm import (
-    chat, decontaminate, language, licences, likelihood, neighbours, pieces, repeats, simhash, urls,
+    chat, decontaminate, language, licences, likelihood, neighbours, pieces, repeats, repetition, simhash, urls,
 )
 from immolake.plans.inputs import read_table
 
@@ -66,3 +66,8 @@ def score_document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
 def format_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation as canonical turns, the roles recovered where they are missing."""
     return chat.canonical_turns(read_table(spark, data_dir, "conversations"))
+
+
+def judge_repetition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How repetitive every document is, and whether it stays."""
+    return repetition.repetition_quality(read_table(spark, data_dir, "documents"))
