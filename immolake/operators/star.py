@@ -96,6 +96,14 @@ def dim_characteristics(clean: DataFrame, stable: bool = True) -> DataFrame:
     return keyed.select("caracteristique_key", *CHARACTERISTIC_KEYS)
 
 
+def new_members(dim: DataFrame, rows: DataFrame, keys: Sequence[str], key: str) -> DataFrame:
+    """Members that ``rows`` need and ``dim`` lacks, NULL a value; their surrogate keys follow the greatest in ``dim``."""
+    wanted = rows.select(*keys).distinct()
+    missing = wanted.alias("_rows").join(dim.alias("_dim"), null_safe_on("_rows", "_dim", keys), "left_anti")
+    last = dim.agg(F.coalesce(F.max(key), F.lit(0)).alias("last")).first()["last"]
+    return dense_keys(missing, keys, "_place").select((F.col("_place") + last).alias(key), *keys)
+
+
 def join_dimension(df: DataFrame, dim: DataFrame, keys: Sequence[str], how: str = "inner",
                    dim_rows: int | None = None) -> DataFrame:
     """Many-to-one join on ``keys`` matching NULL to NULL; the key columns of ``df`` are kept."""

@@ -9,9 +9,12 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from immolake.functions import normalize_label, null_tokens
+from immolake.operators.cleaning import clean_listings, delivery_columns
 from immolake.plans import ingestion
-from immolake.plans.inputs import read_table
+from immolake.plans.inputs import read_table, run_rules
 from immolake.session import run_folder, shared_dir
 from immolake.sources import feed
 from immolake.sources.warehouse import Warehouse
@@ -55,3 +58,15 @@ def ingest_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = Warehouse(spark, run_folder(spark, "warehouse"))
     loaded_at = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     return ingestion.ingest_files(wh, feed_lines(spark, data_dir), feed_manifest(spark, data_dir), loaded_at)
+
+
+def agency_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean listings and mean price per agency, which senders name in a field after those of the header."""
+    shared_dir(spark)
+    wh, rules = Warehouse(spark, run_folder(spark, "warehouse")), run_rules(spark)
+    staged = ingestion.ingest_files(wh, feed_lines(spark, data_dir), feed_manifest(spark, data_dir), beyond="agence")
+    clean = clean_listings(delivery_columns(staged), rules, keep=["agence"])
+    agency = normalize_label(null_tokens(F.col("agence"), rules.null_tokens))
+    return clean.groupBy(agency.alias("agency")).agg(
+        F.count(F.lit(1)).alias("listings"), (F.sum("prix_mad").cast("double") / F.count("prix_mad")).alias("avg_price")
+    ).filter("agency != ''")

@@ -12,6 +12,8 @@ from __future__ import annotations
 import datetime as _dt
 import logging
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -149,30 +151,47 @@ def fact_file_bounds(fact: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"))
 
 
-def store_star(wh: Warehouse, s: Star) -> None:
-    """Write the four star tables and the fact's file bounds, then show readers all of them at once."""
+def store_star(wh: Warehouse, s: Star, add: bool = False) -> None:
+    """Write the four star tables and the fact's file bounds, then show readers all of them at once.
+
+    With ``add`` the rows join the current ones, otherwise they replace them.
+    """
     tables = {"dim_temps": s.dates, "dim_localisation": s.locations, "dim_caracteristiques": s.characteristics,
               "fact_annonces": layout_fact(s.fact)}
     versions = {name: wh.write_version(wh.conform(df, "bi_schema", name), "bi_schema", name)
                 for name, df in tables.items()}
     fact = wh.spark.read.parquet(f"{wh.root.rstrip('/')}/bi_schema/fact_annonces/{versions['fact_annonces']}")
     versions["fact_annonces_files"] = wh.write_version(fact_file_bounds(fact), "bi_schema", "fact_annonces_files")
-    wh.switch("bi_schema", versions)
+    wh.switch("bi_schema", versions, add=add)
 
 
 def read_fact_between(wh: Warehouse, start: _dt.date, end: _dt.date) -> DataFrame:
     """Fact rows dated within [start, end], reading only files whose bounds overlap."""
-    bounds = wh.spark.read.parquet(wh.path("bi_schema", "fact_annonces_files"))
+    bounds = wh.read("bi_schema", "fact_annonces_files")
     files = [r["file"] for r in bounds.filter((F.col("max_date") >= F.lit(start)) & (F.col("min_date") <= F.lit(end)))
              .select("file").collect()]
-    schema = wh.spark.read.parquet(wh.path("bi_schema", "fact_annonces")).schema
+    schema = wh.read("bi_schema", "fact_annonces").schema
     if not files:
         return wh.spark.createDataFrame([], schema)
     return wh.spark.read.schema(schema).parquet(*files).filter(F.col("date_key").between(start, end))
 
 
-def run_warehouse(wh: Warehouse, run_id: str | None = None, purge_staging: bool = False) -> StageResult:
-    """Clean to star: build and check the four tables, then reload them together."""
+def set_incomplete_aside(wh: Warehouse, clean: DataFrame, run_id: str) -> DataFrame:
+    """The clean listings that have all the star needs; the others go to a quarantine table."""
+    lacking = reduce(or_, (F.col(c).isNull() for c in STAR_REQUIRED))
+    incomplete = clean.filter(lacking)
+    if not incomplete.isEmpty():
+        wh.append(incomplete.withColumn("run_id", F.lit(run_id)), "audit", "incomplete_listings")
+    return clean.filter(~lacking)
+
+
+def run_warehouse(wh: Warehouse, run_id: str | None = None, purge_staging: bool = False,
+                  quarantine_incomplete: bool = False) -> StageResult:
+    """Clean to star: build and check the four tables, then reload them together.
+
+    A listing without a city, which the star can't hold, fails the load;
+    with ``quarantine_incomplete`` it is set aside instead.
+    """
     run_id = run_id or new_run_id()
     started = _now()
     shared_dir(wh.spark)
@@ -182,6 +201,8 @@ def run_warehouse(wh: Warehouse, run_id: str | None = None, purge_staging: bool
         rows_in = clean.count()
         if rows_in == 0:
             raise EmptyInput("the clean table is empty; the warehouse was left untouched")
+        if quarantine_incomplete:
+            clean = set_incomplete_aside(wh, clean, run_id)
         quality.require_clean(quality.check_not_null(clean, STAR_REQUIRED))
         s = build_star(clean)
         quality.require_clean(check_star(clean, s))

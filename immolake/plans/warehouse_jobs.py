@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from immolake import schemas
 from immolake.operators import history, quality, star
-from immolake.plans import pipelines
+from immolake.plans import deliveries, pipelines
 from immolake.plans.incremental import IncrementalCleanTable, incremental_load
-from immolake.plans.inputs import clean_from_staging, run_rules, staged_listings, table_path
+from immolake.plans.inputs import clean_from_staging, read_table, run_rules, staged_listings, table_path
 from immolake.session import run_folder, shared_dir
 from immolake.sources import jdbc
 from immolake.sources.warehouse import Warehouse
@@ -66,7 +66,8 @@ def dim_characteristics(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.dim_characteristics(clean_from_staging(spark, data_dir))
 
 
-def _stored_star(wh: Warehouse) -> DataFrame:
+def stored_star(wh: Warehouse) -> DataFrame:
+    """A loaded fact with its dimensions attached."""
     return star.star_join(
         wh.read("bi_schema", "fact_annonces"), wh.read("bi_schema", "dim_temps"),
         wh.read("bi_schema", "dim_localisation"), wh.read("bi_schema", "dim_caracteristiques"))
@@ -74,7 +75,7 @@ def _stored_star(wh: Warehouse) -> DataFrame:
 
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact with its three dimensions attached: the flat reporting view."""
-    return _stored_star(loaded_warehouse(spark, data_dir))
+    return stored_star(loaded_warehouse(spark, data_dir))
 
 
 def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,6 +131,15 @@ def listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.read("clean", "listing_history")
 
 
+def merge_delivery_into_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the staged records, then merge the newly delivered CSV files; every listing with the load that brought it."""
+    wh = fresh_warehouse(spark)
+    deliveries.load_first(wh, staged_listings(spark, data_dir), run_rules(spark))
+    deliveries.merge_delivery(wh, read_table(spark, data_dir, "feed_lines"), read_table(spark, data_dir, "feed_files"),
+                              run_rules(spark))
+    return deliveries.star_with_sources(wh)
+
+
 JDBC_COLUMNS = ("annonce_id", "date_publication", "ville", "quartier", "prix_mad", "surface_m2", "prix_m2")
 
 

@@ -52,6 +52,12 @@ CLEAN = T.StructType([
 ])
 CLEAN_COLUMNS: tuple[str, ...] = tuple(f.name for f in CLEAN.fields)
 
+# Every listing id that a load has met, also in rejected records, and the load that brought it first.
+SEEN_IDS = T.StructType([
+    T.StructField("annonce_id", T.StringType()),
+    T.StructField("source", T.StringType()),
+])
+
 DIM_TEMPS = T.StructType([
     T.StructField("date_key", T.DateType(), False),
     T.StructField("annee", T.IntegerType(), False),

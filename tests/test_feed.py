@@ -6,6 +6,7 @@ from __future__ import annotations
 import csv
 import datetime as dt
 import io
+import random
 
 import pandas as pd
 import pytest
@@ -114,3 +115,26 @@ def test_quotes_are_read_as_python_reads_them(spark):
     for r in feed.records(feed.lines_from_text(files)).orderBy("file_name", "record_no").collect():
         got.setdefault(int(r["file_name"]), []).append(list(r["fields"]))
     assert [got[i] for i in range(len(texts))] == [list(csv.reader(io.StringIO(t, newline=""))) for t in texts]
+
+
+def test_one_large_file_is_parsed_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(feed, "RANGE_LINES", 7)
+    rng = random.Random(3)
+    cells = ["x", "", 'say "hi"', "a,b", "two\nlines", '"\n"', "\n\n,\n", 'end"', "été", "\n" * 30]
+    rows = [[str(i), *rng.choices(cells, k=3)] for i in range(4000)]
+    folder = tmp_path / "été + mars"
+    folder.mkdir()
+    for name, some in (("gros été+1.csv", rows), ("petit.csv", rows[:5])):
+        with open(folder / name, "w", newline="", encoding="utf-8") as out:
+            csv.writer(out, lineterminator="\n").writerows([["id", "a", "b", "c"], *some])
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        lines = feed.read_delivered_files(spark, str(folder))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    got = {}
+    for r in feed.records(lines).orderBy("file_name", "record_no").collect():
+        got.setdefault(r["file_name"], []).append(list(r["fields"]))
+    header = ["id", "a", "b", "c"]
+    assert got == {"gros été+1.csv": [header, *rows], "petit.csv": [header, *rows[:5]]}
