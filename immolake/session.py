@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -61,13 +60,10 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """A ``file:`` URI as a plain path, for the few steps that need the local file API."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def is_local_filesystem(path: str) -> bool:
-    return path.startswith("file:") or path.startswith("/") or os.path.isabs(path)
+def discard(spark: SparkSession, folder: str) -> None:
+    """Delete a scratch table that this run wrote with ``materialize`` and no longer reads."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def materialize(df, folder: str):
