@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -26,6 +27,8 @@ VECTORS_PER_LIST = 500
 # Vectors and queries that one task compares at a time.
 BLOCK = 4096
 GRAPH_DEGREE = 16
+# Cosines that differ by less may be equal.
+ROUNDING = 1e-9
 BEAM = 32
 # Lists no further than so many times the distance of the closest one, and how many at most.
 COPY_RATIO, MAX_COPIES = 1.15, 4
@@ -91,6 +94,30 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
+def best_of_block(queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, keep: int) -> tuple[np.ndarray, ...]:
+    """``(query, vector, score)`` positions of each query's ``keep`` best vectors by cosine; ties go to the smaller id.
+
+    A fast product finds all that come within rounding error of the last one kept;
+    their exact scores then decide, however many tie.
+    """
+    found = []
+    units = unit(vectors)
+    for at in range(0, len(queries), 256):
+        near = unit(queries[at: at + 256]) @ units.T
+        last = np.partition(near, -keep, 1)[:, -keep, None] if keep < near.shape[1] else -np.inf
+        rows, columns = np.nonzero(near >= last - ROUNDING)
+        rows += at
+        score = np.empty(len(rows))
+        for part in (slice(i, i + 32 * BLOCK) for i in range(0, len(rows), 32 * BLOCK)):
+            a, b = queries[rows[part]], vectors[columns[part]]
+            score[part] = (a * b).sum(1) / (np.sqrt((a * a).sum(1)) * np.sqrt((b * b).sum(1)))
+        order = np.lexsort((ids[columns], -score, rows))
+        rows, columns, score = rows[order], columns[order], score[order]
+        place = np.arange(len(rows)) - np.searchsorted(rows, rows)
+        found.append([part[place < keep] for part in (rows, columns, score)])
+    return tuple(np.concatenate(part) for part in zip(*found))
+
+
 def usable_vectors(embeddings: DataFrame, vector: str) -> DataFrame:
     """``(vec_id, vector, same)`` of the vectors that can be compared; ``same`` is equal for equal vectors."""
     v = F.col("vector")
@@ -162,16 +189,7 @@ def nearest_neighbours(embeddings: DataFrame, queries: Column, k: int = 5, vecto
             return pa.table({"same": pa.array([], pa.string()), "ids": pa.array([], pa.list_(pa.int64())),
                              "score": pa.array([], pa.float64())})
         q, v = (_matrix(t["vector"].combine_chunks()) for t in (queries, vectors))
-        rows, best = [], []
-        for at in range(0, len(q), 256):
-            near = unit(q[at: at + 256]) @ unit(v).T
-            # A few more than needed, so that rounding in the product can't drop a tie.
-            top = np.argsort(-near, 1, kind="stable")[:, : k + 8]
-            rows.append(np.repeat(np.arange(at, at + len(top)), top.shape[1]))
-            best.append(top.ravel())
-        rows, best = np.concatenate(rows), np.concatenate(best)
-        a, b = q[rows], v[best]
-        score = (a * b).sum(1) / (np.sqrt((a * a).sum(1)) * np.sqrt((b * b).sum(1)))
+        rows, best, score = best_of_block(q, v, pc.list_element(vectors["ids"], 0).to_numpy(), k + 1)
         return pa.table({"same": queries["same"].take(pa.array(rows)), "ids": vectors["ids"].take(pa.array(best)),
                          "score": pa.array(score)})
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -110,7 +111,10 @@ def test_repeated_text_matches_brute_force(spark, monkeypatch, per_anchor):
         kept = bytes(b for b, m in zip(t, marks) if not m)
         runs = sum(a == 0 and b == 1 for a, b in zip(b"\0" + marks, marks))
         want.append((i, len(t), len(t) - len(kept), runs, hashlib.sha256(kept).hexdigest()))
-    assert sorted(tuple(r) for r in repeats.repeated_text(docs).collect()) == sorted(want)
+    words = [t.split() for _, t in raw]
+    seen = Counter(tuple(w[i: i + 51]) for w in words for i in range(len(w) - 50))
+    repeated = [len({i + j for i in range(len(w) - 50) if seen[tuple(w[i: i + 51])] > 1 for j in range(51)}) for w in words]
+    assert sorted(tuple(r) for r in repeats.repeated_text(docs).collect()) == sorted((*w, n) for w, n in zip(want, repeated))
     cut = repeats.without_repeats(docs)
     assert cut.columns == docs.columns and cut.count() == docs.count()
     assert repeats.repeated_text(docs.limit(0)).count() == 0
@@ -179,3 +183,14 @@ def test_neighbours_recall_and_scores(spark, sf0001):
     assert hits >= 0.9 * 5 * len(got)
     assert [got[10_000][r][0] for r in range(1, 6)] == [10_050, 10_100, 10_150, 10_200, 10_250]
     assert neighbours.nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_neighbours_of_multiples_are_ranked_by_exact_score(spark):
+    rng = np.random.default_rng(4)
+    one, other = rng.normal(size=(2, 16))
+    rows = {i: (i + 1) * one for i in range(40)} | {100 + i: other + i * 1e-3 for i in range(60)}
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in rows.items()], "vec_id long, embedding array<double>")
+    got = neighbours.nearest_neighbours(table, F.col("vec_id") == 0).orderBy("rank").collect()
+    a = rows[0]
+    score = {i: (a * b).sum() / (np.sqrt((a * a).sum()) * np.sqrt((b * b).sum())) for i, b in rows.items() if i}
+    assert [(r["vec_id"], r["score"]) for r in got] == sorted(score.items(), key=lambda x: (-x[1], x[0]))[:5]
