@@ -14,9 +14,6 @@ from immolake.llm import decontaminate, language, pieces, repeats, simhash
 from immolake.plans.inputs import read_table
 from immolake.session import materialize, run_folder
 
-# Repeated passages are cut when they hold more than fifty words.
-PASSAGE_WORDS = 51
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents in a language that the labelled ones teach; a missing label is filled in, text without a letter goes."""
@@ -32,7 +29,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the passages of over fifty words that occur more than once; those with nothing left go."""
-    cut = repeats.without_repeated_passages(docs, PASSAGE_WORDS)
+    cut = repeats.without_repeated_passages(docs)
     return cut.filter(F.trim("text") != "").withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from immolake.session import materialize, run_folder
+from immolake.session import discard, materialize, run_folder
 
 LENGTH = 400
 GRAM = 64
@@ -32,6 +32,8 @@ STRETCHES_PER_GROUP = 3000
 STRETCHES_PER_ANCHOR = 10_000
 # Bytes that stand for a word when passages are measured in words.
 WORD_BYTES = 4
+# A passage has more than fifty words.
+PASSAGE_WORDS = 51
 # Long texts are marked in overlapping parts of this many bytes.
 PART = 1 << 23
 
@@ -246,8 +248,11 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     parts = materialize(repeated.join(compared, ["anchor", "digest"], "left").select(
         "anchor", "digest", F.when(F.col("copies") > 1, whole).otherwise(F.col("part")).alias("part")).filter(
         F.col("part").isNotNull()), f"{folder}/parts")
-    return stretches.select("text_key", "start", "anchor", "digest").join(parts, ["anchor", "digest"]).groupBy(
-        "text_key").agg(F.collect_set(F.struct(F.col("start").alias("at"), "part")).alias("spans"))
+    found = materialize(stretches.select("text_key", "start", "anchor", "digest").join(parts, ["anchor", "digest"]).groupBy(
+        "text_key").agg(F.collect_set(F.struct(F.col("start").alias("at"), "part")).alias("spans")), f"{folder}/spans")
+    for done in ("marks", "kinds", "repeated", "pieces", "windows", "parts"):
+        discard(texts.sparkSession, f"{folder}/{done}")
+    return found
 
 
 def merged(spans: list[dict]) -> list[int]:
@@ -270,31 +275,35 @@ def _keyed(documents: DataFrame) -> DataFrame:
         "copy", F.xxhash64("doc_id"))
 
 
-def repeated_text(documents: DataFrame, length: int = LENGTH) -> DataFrame:
-    """What is left of each document: ``(doc_id, n_bytes, n_removed, n_spans, kept_sha256)``, one row per input row.
+def repeated_text(documents: DataFrame, length: int = LENGTH, words: int = PASSAGE_WORDS) -> DataFrame:
+    """What is left of each document: ``(doc_id, n_bytes, n_removed, n_spans, kept_sha256, n_repeated_words)``.
 
     Every byte covered by a ``length``-byte string that also starts anywhere
     else in the corpus is removed, judged on the input.  A NULL text counts as
     empty; texts shorter than ``length`` lose nothing; a repeated row is a copy
-    like any other.  Other columns are not carried along.
+    like any other.  ``n_repeated_words`` counts the words, whatever their length in
+    bytes, in passages of at least ``words`` words that occur more than once; they
+    stay unless they are removed as bytes.  Other columns are not carried along.
     """
     keyed = _keyed(documents.select("doc_id", "text"))
     spans = repeated_spans(keyed.select("text_key", "copy", "text"), length)
+    passages = repeated_spans(numbered_words(keyed), words * WORD_BYTES).withColumnRenamed("spans", "passages")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text, spans in zip(batch["text"], batch["spans"]):
-                text, spans = text.as_py(), merged(spans.as_py())
+            for text, spans, passages in zip(batch["text"], batch["spans"], batch["passages"]):
+                text, spans, passages = text.as_py(), merged(spans.as_py()), whole_words(merged(passages.as_py()))
                 kept = without(text, spans)
-                rows.append((len(text), len(text) - len(kept), len(spans) // 2, hashlib.sha256(kept).hexdigest()))
-            columns = list(zip(*rows)) or [()] * 4
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], *(pa.array(c, pa.int64()) for c in columns[:3]), pa.array(columns[3], pa.string())],
-                ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
+                rows.append((len(text), len(text) - len(kept), len(spans) // 2, hashlib.sha256(kept).hexdigest(),
+                             sum(passages[1::2]) - sum(passages[::2])))
+            columns = [pa.array(c, kind) for c, kind in zip(list(zip(*rows)) or [()] * 5, (pa.int64(),) * 3 + (pa.string(), pa.int64()))]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], [
+                "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "n_repeated_words"])
 
-    return keyed.join(spans, "text_key", "left").select(F.col("doc_id").cast("long"), "text", "spans").mapInArrow(
-        cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    return keyed.join(spans, "text_key", "left").join(passages, "text_key", "left").select(
+        F.col("doc_id").cast("long"), "text", "spans", "passages").mapInArrow(
+        cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, n_repeated_words long")
 
 
 def whole_characters(text: bytes, spans: list[int]) -> list[int]:
@@ -368,13 +377,8 @@ def words_as_numbers(text: bytes) -> bytes:
     return (names >> np.uint64(32)).astype(np.uint32).tobytes()
 
 
-def without_repeated_passages(documents: DataFrame, words: int) -> DataFrame:
-    """``documents`` without the passages of at least so many words that occur more than once.
-
-    Every word covered by a run of ``words`` words that also starts anywhere else
-    is cut from ``text``, with the space after it; spaces between words may differ.
-    All columns and rows stay, a NULL text stays NULL.
-    """
+def numbered_words(keyed: DataFrame) -> DataFrame:
+    """``(text_key, copy, text)`` with a number for each word in place of the text."""
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -382,10 +386,25 @@ def without_repeated_passages(documents: DataFrame, words: int) -> DataFrame:
                 [batch["text_key"], batch["copy"], pa.array([words_as_numbers(t.as_py()) for t in batch["text"]], pa.binary())],
                 ["text_key", "copy", "text"])
 
+    return keyed.select("text_key", "copy", "text").mapInArrow(number, "text_key binary, copy long, text binary")
+
+
+def whole_words(spans: list[int]) -> list[int]:
+    """Spans over numbered words as positions of the first word covered whole and the first one after."""
+    return [-(-at // WORD_BYTES) if i % 2 == 0 else at // WORD_BYTES for i, at in enumerate(spans)]
+
+
+def without_repeated_passages(documents: DataFrame, words: int = PASSAGE_WORDS) -> DataFrame:
+    """``documents`` without the passages of at least so many words that occur more than once.
+
+    Every word covered by a run of ``words`` words that also starts anywhere else
+    is cut from ``text``, with the space after it; spaces between words may differ.
+    All columns and rows stay, a NULL text stays NULL.
+    """
+
     def in_text(text: bytes, spans: list[int]) -> list[int]:
         starts = np.append(word_starts(np.frombuffer(text, np.uint8)), len(text))
-        return [int(starts[-(-at // WORD_BYTES) if i % 2 == 0 else at // WORD_BYTES]) for i, at in enumerate(spans)]
+        return [int(starts[at]) for at in whole_words(spans)]
 
-    numbered = _keyed(documents.select("doc_id", "text")).select("text_key", "copy", "text").mapInArrow(
-        number, "text_key binary, copy long, text binary")
+    numbered = numbered_words(_keyed(documents.select("doc_id", "text")))
     return _without_spans(documents, repeated_spans(numbered, words * WORD_BYTES), in_text)
