@@ -77,6 +77,11 @@ def period_comparison(listings: DataFrame, by: Sequence[str] = (), grain: str =
     else:
         raise ValueError(f"unknown grain {grain!r}")
     counts = listings.groupBy(*by, idx.alias("q")).agg(F.count(F.lit(1)).alias("listings"))
+    return compare_periods(counts, by, per_year, part)
+
+
+def compare_periods(counts: DataFrame, by: Sequence[str], per_year: int, part: str | None) -> DataFrame:
+    """Period N against N-1 from ``listings`` per group and period index ``q``, of which a year has ``per_year``."""
     prev = counts.select(*by, (F.col("q") + 1).alias("q"), F.col("listings").alias("prev_listings"))
     out = _join_on(counts, prev, [*by, "q"], "left").fillna(0, ["prev_listings"])
     parts = [F.floor(F.col("q") / per_year).cast("int").alias("annee")]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from immolake.config import ListingRules
 from immolake.functions import normalize_label, null_tokens, parse_number, utc_date
+from immolake.operators.star import null_safe_on
 
 
 def active_stock(staged: DataFrame, clean: DataFrame, rules: ListingRules) -> DataFrame:
@@ -70,3 +71,34 @@ def price_drops_before_withdrawal(staged: DataFrame, rules: ListingRules) -> Dat
         "annonce_id", F.col("last.transaction").alias("transaction"), "last_seen",
         F.col("first.price").alias("first_price"), F.col("last.price").alias("last_price"),
         (F.col("last.price") / F.col("first.price") - 1).alias("change"))
+
+
+def comparable_listings(clean: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` closest other listings of each listing's district, type and transaction.
+
+    ``(annonce_id, rank, comparable_id, surface_gap, prix_m2, comparable_prix_m2)``,
+    ranked by the difference in surface, then in bedrooms, then by id.  Only the
+    first ``k + 1`` ids of listings alike in all of these can be anybody's
+    comparable, and they are found within as many surfaces to either side, so a
+    large district is searched by surface and not listing by listing.
+    """
+    market = ["ville", "quartier", "type_bien", "transaction"]
+    alike = Window.partitionBy(*market, "surface_m2", "nb_chambres").orderBy("annonce_id")
+    first = clean.select(*market, "surface_m2", "nb_chambres", "annonce_id", "prix_m2").withColumn(
+        "place", F.row_number().over(alike)).filter(F.col("place") <= k + 1)
+    surfaces = first.groupBy(*market, "surface_m2").agg(
+        F.collect_list(F.struct("surface_m2", "nb_chambres", "annonce_id", "prix_m2")).alias("here"))
+    around = Window.partitionBy(*market).orderBy("surface_m2").rowsBetween(-k - 1, k + 1)
+    near = surfaces.withColumn("near", F.flatten(F.collect_list("here").over(around)))
+    near = near.withColumn("nb_chambres", F.explode(F.array_distinct(F.transform("here", lambda x: x["nb_chambres"]))))
+    closest = F.slice(F.array_sort(F.transform("near", lambda x: F.struct(
+        F.abs(x["surface_m2"] - F.col("surface_m2")).alias("gap"), F.abs(x["nb_chambres"] - F.col("nb_chambres")).alias("rooms"),
+        x["annonce_id"].alias("id"), x["surface_m2"].alias("surface_m2"), x["prix_m2"].alias("prix_m2")))), 1, k + 1)
+    keys = [*market, "surface_m2", "nb_chambres"]
+    cells = near.select(*keys, closest.alias("closest")).alias("_dim")
+    found = clean.alias("_facts").join(cells, null_safe_on("_facts", "_dim", keys)).select(
+        "_facts.annonce_id", "_facts.surface_m2", "_facts.prix_m2", F.posexplode(F.slice(F.filter(
+            "_dim.closest", lambda x: x["id"] != F.col("_facts.annonce_id")), 1, k)).alias("at", "other"))
+    return found.select("annonce_id", (F.col("at") + 1).alias("rank"), F.col("other.id").alias("comparable_id"),
+                        (F.col("other.surface_m2") - F.col("surface_m2")).alias("surface_gap"), "prix_m2",
+                        F.col("other.prix_m2").alias("comparable_prix_m2"))

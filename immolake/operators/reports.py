@@ -181,11 +181,6 @@ def district_coverage(listings: DataFrame, unknown: str = "Inconnu") -> DataFram
     )
 
 
-def listings_by_transaction_imputed(listings: DataFrame, value: str = "Inconnu") -> DataFrame:
-    """Listings per transaction once a missing transaction is filled with ``value``."""
-    return listings.groupBy(F.coalesce(F.col("transaction"), F.lit(value)).alias("transaction")).agg(total_listings())
-
-
 def relisted_properties(listings: DataFrame) -> DataFrame:
     """Groups of distinct ids sharing location, type, transaction, price, surface and bedrooms."""
     keys = ["ville", "quartier", "type_bien", "transaction", "prix_mad", "surface_m2", "nb_chambres"]
@@ -199,28 +194,3 @@ def relisted_properties(listings: DataFrame) -> DataFrame:
 def bedroom_outliers(listings: DataFrame, lo: int = 0, hi: int = 20) -> DataFrame:
     """Listings whose (imputed) bedroom count lies outside [lo, hi]."""
     return listings.filter(~F.col("nb_chambres").between(lo, hi)).select("annonce_id", "nb_chambres")
-
-
-def dashboard_pages(listings: DataFrame) -> dict[str, DataFrame]:
-    """The data of the four dashboard pages, each visual one DataFrame, over already-sliced listings."""
-    from immolake.operators import growth
-
-    return {
-        "overview.kpis": market_kpis(listings),
-        "overview.by_city": listings_by_city(listings),
-        "overview.over_time": listings_over_time(listings, "month"),
-        "overview.by_type": share_by_type(listings),
-        "overview.by_transaction": share_by_transaction(listings),
-        "prices.bands": price_band_distribution(listings),
-        "prices.m2_by_geography": price_m2_by_geography(listings),
-        "prices.segments": segment_comparison(listings),
-        "prices.by_type": avg_price_by_type(listings),
-        "geography.map": city_price_volume(listings),
-        "geography.top_expensive": top_expensive_districts(listings),
-        "geography.top_volume": top_districts_by_volume(listings),
-        "geography.matrix": city_district_matrix(listings),
-        "trends.price_volume": price_volume_trend(listings, "month"),
-        "trends.seasonality": seasonality(listings),
-        "trends.monthly_growth": growth.monthly_growth(listings),
-        "trends.quarter_comparison": growth.period_comparison(listings),
-    }

@@ -6,10 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from immolake.operators import growth, market, profiling, quantiles, sketches, slicers
+from immolake.operators import dashboard, growth, market, profiling, quantiles, sketches, slicers
 from immolake.functions import normalize_city, null_tokens
 from immolake.operators.cleaning import KEPT, label_rows
-from immolake.session import run_folder
+from immolake.session import materialize, run_folder, shared_dir
 from immolake.plans.inputs import clean_from_staging, read_table, run_rules, staged_listings
 
 
@@ -134,74 +134,15 @@ def saved_filter_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every visual of the four dashboard pages under every saved slicer set, in one long table.
-
-    The clean listings are computed once and checkpointed; each saved view's
-    listings are selected with a conditional join against the (size-checked,
-    broadcast) view table, so one pass tags every listing with every view it
-    belongs to, and each visual is then a grouping by view.  Rows are
-    ``(filter_id, page, visual, row)`` with the visual's row as JSON.
-    """
-    from immolake.session import shared_dir
-
+    """Every visual of the four dashboard pages under every saved slicer set, in one long table."""
     shared_dir(spark)
     clean = clean_from_staging(spark, data_dir).checkpoint(eager=True)
-    views = read_table(spark, data_dir, "report_filters")
-    prefixed = views.select(*[F.col(c).alias(f"v_{c}") for c in views.columns])
-    slicers.require_few_views(views)
-    side = F.broadcast(prefixed)
-    tagged = clean.join(side, slicers.matches("v_")).select(F.col("v_filter_id").alias("filter_id"), *clean.columns)
-    tagged = tagged.checkpoint(eager=True)
-    out = None
-    # These also need the views without listings and the month before a view's period.
-    whole = {"overview.kpis": slicers.saved_view_kpis(clean, views),
-             "trends.monthly_growth": slicers.saved_view_monthly_growth(clean, views)}
-    for name, visual in (whole | _per_view_visuals(tagged)).items():
-        page, part = name.split(".")
-        rows = visual.select("filter_id", F.lit(page).alias("page"), F.lit(part).alias("visual"),
-                             F.to_json(F.struct(*[c for c in visual.columns if c != "filter_id"])).alias("row"))
-        out = rows if out is None else out.unionByName(rows)
-    return out
-
-
-def _per_view_visuals(tagged: DataFrame) -> dict[str, DataFrame]:
-    """The dashboard visuals grouped by saved view (``filter_id``) as well."""
-    from immolake.operators import growth
-    from immolake.operators.measures import avg_price, avg_price_per_m2, avg_surface, total_listings
-    from pyspark.sql import Window
-
-    v = ["filter_id"]
-    month = F.date_trunc("month", "date_publication").cast("date").alias("month")
-
-    def share(df: DataFrame) -> DataFrame:
-        return df.withColumn("share", F.col("listings") / F.sum("listings").over(Window.partitionBy("filter_id")))
-
-    def top(df: DataFrame, by: str, k: int = 10) -> DataFrame:
-        w = Window.partitionBy("filter_id").orderBy(F.col(by).desc(), "ville", "quartier")
-        return df.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= k).drop("_r")
-
-    districts = tagged.groupBy(*v, "ville", "quartier").agg(total_listings(), avg_price())
-    return {
-        "overview.by_city": tagged.groupBy(*v, "ville").agg(total_listings()),
-        "overview.over_time": tagged.groupBy(*v, month).agg(total_listings()),
-        "overview.by_type": share(tagged.groupBy(*v, "type_bien").agg(total_listings())),
-        "overview.by_transaction": share(tagged.groupBy(*v, "transaction").agg(total_listings())),
-        "prices.bands": share(tagged.groupBy(*v, "categorie_prix").agg(total_listings(), avg_price())),
-        "prices.m2_by_geography": tagged.groupBy(*v, "ville", "quartier").agg(total_listings(), avg_price_per_m2()),
-        "prices.segments": tagged.groupBy(*v, "type_bien", "transaction", "categorie_surface").agg(
-            total_listings(), avg_price(), avg_surface(), avg_price_per_m2()),
-        "prices.by_type": tagged.groupBy(*v, "type_bien").agg(avg_price(), total_listings()),
-        "geography.map": tagged.groupBy(*v, "ville").agg(avg_price(), total_listings()),
-        "geography.price_matrix": tagged.rollup(*v, "ville", "quartier").agg(
-            F.grouping_id().alias("level"), avg_price(), total_listings()).filter("filter_id IS NOT NULL"),
-        "geography.top_expensive": top(districts, "avg_price"),
-        "geography.top_volume": top(districts, "listings"),
-        "trends.price_volume": tagged.groupBy(*v, month).agg(total_listings(), avg_price()),
-        "trends.seasonality": tagged.rollup(*v, F.col("annonce_trimestre").alias("trimestre"),
-                                            F.col("annonce_mois").alias("mois"))
-        .agg(F.grouping_id().alias("_g"), total_listings()).filter("_g < 3 AND filter_id IS NOT NULL").drop("_g"),
-        "trends.quarter_comparison": growth.period_comparison(tagged, by=v),
-    }
+    return dashboard.pages(clean, read_table(spark, data_dir, "report_filters"), run_folder(spark, "dashboard"))
+
+
+def comparable_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five listings closest to each one in surface and bedrooms, of its district, type and transaction."""
+    return market.comparable_listings(materialize(clean_from_staging(spark, data_dir), run_folder(spark, "comparables")))
 
 
 def listing_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:

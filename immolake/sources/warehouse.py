@@ -45,6 +45,9 @@ LAYERS: dict[str, dict[str, T.StructType]] = {
     "audit": {"runs": schemas.AUDIT, "quarantine": None, "rejects": None, "lost_ids": None, "incomplete_listings": None},
 }
 SQL_TABLES = ("stg_annonces", "cls_annonces", "dim_temps", "dim_localisation", "dim_caracteristiques", "fact_annonces")
+# Columns that are looked up by value but don't decide how a table is laid out.  A Bloom filter
+# for each part of a file tells readers to skip the parts without the value.
+BLOOM_COLUMNS = {"fact_annonces": ("localisation_key", "caracteristique_key")}
 # Which warehouse a database of the session's catalog shows.
 ROOT_PROPERTY = "immolake.root"
 
@@ -91,7 +94,8 @@ class Warehouse:
     def write_version(self, df: DataFrame, layer: str, table: str) -> str:
         """Write ``df`` beside the current rows and return the new folder's name; readers don't see it yet."""
         version = f"v-{uuid.uuid4().hex}"
-        df.write.parquet(f"{self._folder(layer, table)}/{version}")
+        blooms = {f"parquet.bloom.filter.enabled#{c}": "true" for c in BLOOM_COLUMNS.get(table, ())}
+        df.write.options(**blooms).parquet(f"{self._folder(layer, table)}/{version}")
         return version
 
     def switch(self, layer: str, versions: dict[str, str], add: bool = False) -> None:

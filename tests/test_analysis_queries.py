@@ -14,7 +14,7 @@ QUERIES = [
     "staging_null_profile", "staging_parse_failures", "staging_duplicates", "publication_lag_profile",
     "city_spelling_variants", "clean_rejects_by_reason", "batch_quality_scorecard",
     "listing_price_changes", "saved_filter_kpis", "listing_lifetime",
-    "saved_filter_monthly_growth", "active_stock_by_week", "district_price_index",
+    "saved_filter_monthly_growth", "active_stock_by_week", "district_price_index", "comparable_listings",
 ]
 
 
@@ -27,7 +27,7 @@ def test_matches_reference(spark, sf001, name):
 
 
 @pytest.mark.parametrize("name", ["staging_duplicates", "clean_rejects_by_reason", "monthly_growth_by_city",
-                                  "saved_filter_kpis", "listing_price_changes"])
+                                  "saved_filter_kpis", "listing_price_changes", "comparable_listings"])
 def test_odd_rows(spark, odd_dir, name):
     result = getattr(analysis_jobs, name)(spark, odd_dir).toPandas()
     expected = duck(odd_dir, reference_sql()[name], ("annonces_raw", "report_filters"))

@@ -100,6 +100,18 @@ def test_fact_layout_bounds_let_date_filters_skip_files(spark, wh, staged):
     assert sorted(r["annonce_id"] for r in picked.collect()) == sorted(r["annonce_id"] for r in expected.collect())
 
 
+def test_location_filters_skip_parts_of_the_fact(spark, wh, staged):
+    pipelines.refresh_warehouse(wh, RULES, staged=staged)
+    # Many small files, as a large fact has.
+    fact = pipelines.layout_fact(wh.read("bi_schema", "fact_annonces"), 12)
+    wh.switch("bi_schema", {"fact_annonces": wh.write_version(fact, "bi_schema", "fact_annonces")})
+    rarest = fact.groupBy("localisation_key").count().orderBy("count", "localisation_key").first()["localisation_key"]
+    found = wh.read("bi_schema", "fact_annonces").filter(F.col("localisation_key") == rarest)
+    assert len(found.collect()) == 1
+    scanned = found._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+    assert 0 < scanned <= fact.count() / 4
+
+
 def test_jdbc_roundtrip_equals_clean(spark, sf0001):
     back = warehouse_jobs.jdbc_layer_roundtrip(spark, sf0001)
     clean = warehouse_jobs.clean_from_staging(spark, sf0001).select(*warehouse_jobs.JDBC_COLUMNS)
