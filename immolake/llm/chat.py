@@ -3,7 +3,8 @@
 Speakers are named in many ways, or not at all.  A hidden Markov model has the
 roles as states; each utterance shows a speaker marker, if it has one, and the
 form of its text.  Viterbi finds the likeliest roles of a whole conversation, and
-each utterance is rendered in one format.
+each utterance is rendered in one format.  A role that a row states is taken as it
+is, and only rows without one are searched for markers.
 
 Conversations are laid out in order over range partitions, so a very long one is
 spread over several.  Each partition first sums up what its parts of conversations
@@ -31,15 +32,21 @@ SPEAKER_NAMES = {
     "assistant": ["assistant", "ai", "bot", "gpt", "model", "agent", "answer", "a", "chatbot"],
 }
 TEMPLATE = "<|{role}|>\n{text}<|end|>\n"
-# Share of markers that name the right role.
+# Share of markers in texts that name the right role.
 MARKER_TRUST = 0.98
+# Names that nobody writes before a colon but to name a speaker; the others count with a sign around them.
+PLAIN_NAMES = ["system", "user", "human", "prompter", "assistant", "ai", "chatbot"]
+# How instructions to an assistant begin, and the share of each role's utterances that do.
+INSTRUCTION = (r"(?i)^\s*(you are|you will|you must|your (task|role|job|goal)|act as|always|never|do not|don't"
+               r"|respond|reply|answer (only|in|with)|be (concise|helpful|polite|brief))\b")
+INSTRUCTIONS = [0.6, 0.03, 0.01]
 # Role to role, in the order of ROLES; the last row starts a conversation.
 TRANSITIONS = np.log([[0.05, 0.90, 0.05], [0.02, 0.10, 0.88], [0.02, 0.88, 0.10], [0.30, 0.65, 0.05]])
 FORMS = 6
 
 _NAMES = "|".join(sorted((n for names in SPEAKER_NAMES.values() for n in names), key=len, reverse=True))
-# A marker at the start of a line, such as "Human: ", "### Assistant:" or "[user]:".
-MARKER = rf"[#*<\[|\s]*\b({_NAMES})\b[*>\]|]*\s*:[ \t]*"
+# A marker at the start of a line, such as "Human: ", "### Answer:" or "[me]:".
+MARKER = rf"[ \t]*(?:[#*<\[|]+[ \t]*({_NAMES})|({'|'.join(PLAIN_NAMES)}))\b[*>\]|]*[ \t]*:[ \t]*"
 
 
 def marked_role(name: Column) -> Column:
@@ -51,31 +58,40 @@ def marked_role(name: Column) -> Column:
 
 
 def utterances(conversations: DataFrame) -> DataFrame:
-    """``(conv_id, turn, part, marker, form, text)``: rows split where a line starts with a speaker marker.
+    """``(conv_id, turn, part, marker, form, speaker, text)``: the utterances of each row.
 
-    ``marker`` is the marked role (the text's own marker, else the row's
-    ``role``) or -1; ``form`` tells question or not and the length class.
+    A row that states a role is one utterance.  Another one that begins with a
+    speaker marker is split at each line that does; ``speaker`` has the marker and
+    ``text`` all the rest.  ``marker`` is the role that the text names (0 to 2) or the
+    row states (3 to 5), else -1; ``form`` tells the length class, question or not,
+    and instruction or not.
     """
-    split = F.split(F.coalesce("text", F.lit("")), rf"(?i)\n(?={MARKER})")
-    rows = conversations.select("conv_id", "turn", "role", F.posexplode(split).alias("part", "said"))
-    name = F.regexp_extract("said", f"(?i)^{MARKER}", 1)
-    text = F.regexp_replace("said", f"(?i)^{MARKER}", "")
-    marker = F.when(name != "", marked_role(name)).when(F.col("part") == 0, marked_role(F.col("role"))).otherwise(-1)
+    stated, whole = F.coalesce(marked_role(F.col("role")), F.lit(-1)), F.coalesce("text", F.lit(""))
+    transcript = (stated < 0) & whole.rlike(f"(?i)^{MARKER}")
+    said = F.when(transcript, F.split(whole, rf"(?i)\n(?={MARKER})")).otherwise(F.array(whole))
+    rows = conversations.select("conv_id", "turn", stated.alias("stated"), transcript.alias("transcript"),
+                                F.posexplode(said).alias("part", "said"))
+    part = lambda group: F.when(F.col("transcript"), F.regexp_extract("said", f"(?i)^{MARKER}", group)).otherwise("")
+    rows = rows.withColumn("speaker", part(0)).withColumn("name", F.concat(part(1), part(2)))
+    text = F.col("said").substr(F.length("speaker") + 1, F.length("said"))
+    marker = F.when(F.col("stated") >= 0, F.col("stated") + len(ROLES)).when(
+        F.col("name") != "", marked_role(F.col("name"))).otherwise(-1)
     form = F.when(F.length(text) < 80, 0).when(F.length(text) < 500, 1).otherwise(2) + F.when(
-        F.rtrim(text).endswith("?"), 3).otherwise(0)
-    return rows.select("conv_id", "turn", "part", F.coalesce(marker, F.lit(-1)).alias("marker"), form.alias("form"),
-                       text.alias("text"))
+        F.rtrim(text).endswith("?"), 3).otherwise(0) + F.when(text.rlike(INSTRUCTION), FORMS).otherwise(0)
+    return rows.select("conv_id", "turn", "part", marker.alias("marker"), form.alias("form"), "speaker", text.alias("text"))
 
 
 def emissions(marked: DataFrame) -> np.ndarray:
-    """Log-probability of ``(marker + 1, form)`` under each role; forms are counted over all marked utterances."""
-    counts = np.ones((len(ROLES), FORMS))
-    for role, form, n in marked.filter("marker >= 0").groupBy("marker", "form").count().collect():
-        counts[role, form] += n
+    """Log-probability of ``(marker + 1, form)`` under each role; length and question are counted over all marked utterances."""
+    n = len(ROLES)
+    counts = np.ones((n, FORMS))
+    for role, form, times in marked.filter("marker >= 0").groupBy(F.col("marker") % n, F.col("form") % FORMS).count().collect():
+        counts[role, form] += times
     forms = np.log(counts / counts.sum(1, keepdims=True))
-    markers = np.full((len(ROLES), len(ROLES) + 1), np.log((1 - MARKER_TRUST) / 2))
-    markers[:, 0] = 0
-    markers[range(len(ROLES)), range(1, len(ROLES) + 1)] = np.log(MARKER_TRUST)
+    share = np.array(INSTRUCTIONS)[:, None]
+    forms = np.hstack([forms + np.log(1 - share), forms + np.log(share)])
+    own = np.eye(n, dtype=bool)
+    markers = np.hstack([np.zeros((n, 1)), np.log(np.where(own, MARKER_TRUST, (1 - MARKER_TRUST) / 2)), np.where(own, 0, -1e6)])
     return markers[:, :, None] + forms[:, None, :]
 
 
@@ -143,18 +159,19 @@ def _stretches(table: pa.Table, scores: np.ndarray) -> Iterator[tuple[object, sl
 
 
 def canonical_turns(conversations: DataFrame) -> DataFrame:
-    """``(conv_id, turn, part, role, text, rendered)``: one row per utterance, in the canonical format.
+    """``(conv_id, turn, part, role, text, rendered, speaker)``: one row per utterance, in the canonical format.
 
     Rows of one conversation are read by turn, ties by role and text, NULL turns
     first; rows without a conversation id are read as one conversation.  A row
-    whose text holds several marked utterances gives one per ``part``.  NULL
+    without a role whose text holds several marked utterances gives one per ``part``;
+    ``speaker`` is the marker that was taken from the text, so no word is lost.  NULL
     texts are empty utterances; repeated rows are repeated utterances.  Other
     columns are not carried along.
     """
     folder = run_folder(conversations.sparkSession, "chat")
     order = ["conv_id", "turn", "marker", "text_hash", "part"]
     split = utterances(conversations).withColumn("text_hash", F.xxhash64("text"))
-    names = ["conv_id", "turn", "part", "marker", "form", "text"]
+    names = ["conv_id", "turn", "part", "marker", "form", "speaker", "text"]
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place, at = TaskContext.get().partitionId(), 0
@@ -195,4 +212,4 @@ def canonical_turns(conversations: DataFrame) -> DataFrame:
     before, between, after = TEMPLATE.replace("{text}", "{role}").split("{role}")
     return laid_out.join(decided, ["place", "at"]).withColumn("role", role).select(
         "conv_id", "turn", "part", "role", "text",
-        F.concat(F.lit(before), "role", F.lit(between), "text", F.lit(after)).alias("rendered"))
+        F.concat(F.lit(before), "role", F.lit(between), "text", F.lit(after)).alias("rendered"), "speaker")

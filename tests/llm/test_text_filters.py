@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -91,6 +92,36 @@ def test_chat_roles_are_recovered_and_markers_split(spark):
     assert turns.filter("conv_id = 1 and turn = 1").first()["rendered"] == "<|user|>\nHow are you?<|end|>\n"
 
 
+def test_chat_texts_and_stated_roles_stay(spark):
+    said = [("user", "Model: X200\nUser: none"), ("user", "Agent: Smith called me"), ("assistant", "Answer: 4"),
+            (None, "Model: X200"), (None, "My list\nUser: admin"), (None, "### Question: why?\n\n[bot]: because\nQ: x"),
+            ("system", "Fine."), ("system", "Fine."), (None, None)]
+    rows = [(None if i < 2 else 7, None if i == 8 else i, r, t, "x") for i, (r, t) in enumerate(said)]
+    table = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string, speaker string")
+    turns = chat.canonical_turns(table)
+    got = turns.orderBy("conv_id", "turn", "part").collect()
+    assert [(r["speaker"], r["text"]) for r in got if r["turn"] == 5] == [("### Question: ", "why?\n"), ("[bot]: ", "because\nQ: x")]
+    assert {(r["turn"], r["text"]) for r in got if r["turn"] != 5} == {(r[1], r[3] or "") for r in rows if r[1] != 5}
+    assert all(r["role"] == said[r["turn"]][0] for r in got if r["turn"] is not None and said[r["turn"]][0])
+    assert turns.count() == len(rows) + 1 and chat.canonical_turns(table.limit(0)).isEmpty()
+
+
+def test_chat_instructions_are_system_turns(spark):
+    texts = ["You are a helpful travel guide.", "Where can I go in May?", "Fez is pleasant then.", "Thanks. And in June?", "Rabat."]
+    rows = [(c, i, None, t) for c in range(3) for i, t in enumerate(texts[c % 2:])]
+    turns = chat.canonical_turns(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string"))
+    roles = ["system", "user", "assistant", "user", "assistant"]
+    assert [r["role"] for r in turns.orderBy("conv_id", "turn").collect()] == roles + roles[1:] + roles
+
+
+def test_viterbi_finds_the_best_of_all_role_sequences():
+    rng = np.random.default_rng(2)
+    for n in (1, 2, 5, 6):
+        seen = np.log(rng.dirichlet(np.ones(3), n))
+        score = lambda roles: sum(seen[i, r] + chat.TRANSITIONS[roles[i - 1] if i else 3, r] for i, r in enumerate(roles))
+        assert tuple(chat.viterbi(seen, chat.NOTHING_BEFORE)) == max(product(range(3), repeat=n), key=score)
+
+
 def test_split_conversations_get_the_roles_of_whole_ones():
     rng = np.random.default_rng(1)
     for _ in range(50):
