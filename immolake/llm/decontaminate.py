@@ -26,6 +26,7 @@ MIN_SCORE = 0.5
 # Benchmark words that are matched in one pass over the documents (and sent to every task).
 WORDS_PER_PASS = 2_000_000
 
+
 class ItemIndex:
     """Items as word numbers, and their trigrams as sorted codes."""
 
@@ -37,6 +38,11 @@ class ItemIndex:
         per_item = [self.grams(w) for w in self.words]
         self.codes = np.unique(np.concatenate([np.zeros(0, np.int64), *per_item]))
         item_grams = [np.searchsorted(self.codes, g) for g in per_item]
+        # Items too short for a seed, found where they are a whole text.
+        self.short: dict[tuple[int, ...], list[int]] = defaultdict(list)
+        for item, words in zip(self.ids, self.words):
+            if 0 < len(words) < SEED_WORDS:
+                self.short[tuple(words.tolist())].append(item)
         self.seeds: dict[int, list[tuple[int, int]]] = defaultdict(list)
         for item, grams in enumerate(item_grams):
             for offset, gram in enumerate(grams.tolist()):
@@ -66,6 +72,8 @@ class ItemIndex:
     def matches(self, text: bytes, min_score: float) -> list[tuple[int, float, int, int]]:
         """``(item_id, score, first word, last word)`` of each item found in a lower-cased text, its best passage."""
         words, at, grams = self.read(text)
+        if len(words) < SEED_WORDS:
+            return [(item, 1.0, 0, len(words) - 1) for item in self.short.get(tuple(words.tolist()), ())]
         starts = defaultdict(set)
         for place, gram in zip(at.tolist(), grams.tolist()):
             for item, offset in self.seeds[gram]:
@@ -114,7 +122,7 @@ def _lowered(text: str) -> Column:
 
 
 def _indexes(benchmark: DataFrame) -> Iterator[ItemIndex]:
-    """The items in blocks of bounded size; rows without an id or with fewer than ``SEED_WORDS`` words are left out."""
+    """The items in blocks of bounded size; rows without an id or a text are left out."""
     items = benchmark.filter(F.col("item_id").isNotNull() & F.col("text").isNotNull()).select("item_id", _lowered("text").alias("text"))
     words = items.agg(F.sum(F.length("text") / 4)).first()[0] or 0
     blocks = int(words // WORDS_PER_PASS) + 1
@@ -130,8 +138,8 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, min_score: float
     ``documents`` has ``doc_id`` and ``text``, ``benchmark`` ``item_id`` and
     ``text``.  ``score`` is the best alignment's share of an exact copy's;
     pairs below ``min_score`` are not returned.  Words are numbered from 0.
-    NULL and empty texts hold no item; items of one or two words are too common
-    to tell and match nothing; repeated documents are reported once per row.
+    NULL and empty texts hold no item; items of one or two words are
+    only found as whole texts; repeated documents are reported once per row.
     """
     schema = "doc_id long, item_id long, score double, first_word int, last_word int"
     found = None

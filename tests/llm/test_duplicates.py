@@ -194,3 +194,23 @@ def test_neighbours_of_multiples_are_ranked_by_exact_score(spark):
     a = rows[0]
     score = {i: (a * b).sum() / (np.sqrt((a * a).sum()) * np.sqrt((b * b).sum())) for i, b in rows.items() if i}
     assert [(r["vec_id"], r["score"]) for r in got] == sorted(score.items(), key=lambda x: (-x[1], x[0]))[:5]
+
+
+def test_short_items_are_found_as_whole_texts(spark):
+    tests = spark.createDataFrame([(1, "Forty-two"), (2, "Yes!"), (3, ""), (4, "?"), (5, None)], "item_id long, text string")
+    texts = ["forty two.", "yes", "yes it is forty two", "two", "", None, "YES"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontaminate.benchmark_leaks(docs, tests).select("doc_id", "item_id", "score").collect()
+    assert sorted(map(tuple, found)) == [(0, 1, 1.0), (1, 2, 1.0), (6, 2, 1.0)]
+
+
+def test_alignment_scores_equal_plain_smith_waterman():
+    rng = np.random.default_rng(8)
+    for _ in range(200):
+        item, passage = (rng.integers(1, 5, rng.integers(1, 12)) for _ in range(2))
+        table = np.zeros((len(item) + 1, len(passage) + 1))
+        for i, a in enumerate(item, 1):
+            for j, b in enumerate(passage, 1):
+                step = decontaminate.MATCH if a == b else decontaminate.MISMATCH
+                table[i, j] = max(0, table[i - 1, j - 1] + step, table[i - 1, j] + decontaminate.GAP, table[i, j - 1] + decontaminate.GAP)
+        assert decontaminate.align(item, passage)[0] == table.max()
