@@ -70,3 +70,8 @@ def agency_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.groupBy(agency.alias("agency")).agg(
         F.count(F.lit(1)).alias("listings"), (F.sum("prix_mad").cast("double") / F.count("prix_mad")).alias("avg_price")
     ).filter("agency != ''")
+
+
+def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the header of each sender's files changed from one delivery to the next."""
+    return feed.schema_drift(read_table(spark, data_dir, "sender_files"))

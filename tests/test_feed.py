@@ -138,3 +138,34 @@ def test_one_large_file_is_parsed_by_several_tasks(spark, tmp_path, monkeypatch)
         got.setdefault(r["file_name"], []).append(list(r["fields"]))
     header = ["id", "a", "b", "c"]
     assert got == {"gros été+1.csv": [header, *rows], "petit.csv": [header, *rows[:5]]}
+
+
+def _drift(files):
+    """The same by Python's csv module, sender by sender."""
+    before, out = {}, {}
+    for f in sorted(files, key=lambda f: (f["delivered_at"], f["file_name"])):
+        text = f["content"].removeprefix("\ufeff")
+        header = next((r for r in csv.reader(io.StringIO(text, newline="")) if r), [])
+        names, (last, old) = list(dict.fromkeys(header)), before.get(f["sender_id"], (None, None))
+        changes = [None] * 3 if old is None else [
+            [n for n in names if n not in old], [n for n in old if n not in names],
+            [n for n in names if n in old] != [n for n in old if n in names]]
+        out[f["file_name"]] = (f["sender_id"], header, [n for n in names if n not in LISTING_COLUMNS], last, *changes)
+        before[f["sender_id"]] = f["file_name"], names
+    return out
+
+
+def test_schema_drift(spark, folder):
+    rows = feed_jobs.feed_schema_drift(spark, folder).collect()
+    files = spark.read.parquet(f"{folder}/sender_files.parquet").collect()
+    assert {r["file_name"]: tuple(r)[1:] for r in rows} == _drift(files) and len(rows) == len(files)
+
+
+def test_schema_drift_of_odd_headers(spark):
+    # Made-up headers: quoted commas and line breaks, blank first lines, repeated names, stray quotes, nothing at all.
+    texts = ["a,b\r\n1,2", '\ufeff\r\n\n"b, x","a\nz",b,b\nrest', "", '"a"" ",5" x,b\n', 'b,a,\n1,2,3', "\n\n", 'a,"open\n1,2']
+    when = dt.datetime(2026, 1, 1)
+    rows = [(f"f{i}", i % 2 if i > 4 else 1, when, t) for i, t in enumerate(texts)]
+    files = spark.createDataFrame(rows, "file_name string, sender_id long, delivered_at timestamp, content string")
+    got = {r["file_name"]: tuple(r)[1:] for r in feed.schema_drift(files).collect()}
+    assert got == _drift([r.asDict() for r in files.collect()])
