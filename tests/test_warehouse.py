@@ -166,3 +166,20 @@ def test_late_and_unannounced_files_are_staged_once(spark, tmp_path):
     assert ingestion.ingest_incrementally(wh, lines.filter(early), manifest) == 2
     assert ingestion.ingest_incrementally(wh, lines, manifest) == 2
     assert sorted(r[0] for r in ingestion.staged_units(wh).select("annonce_id").collect()) == ["A", "B", "C", "X"]
+
+
+def test_many_waiting_files_are_staged_in_a_few_steps(spark, tmp_path):
+    shared_dir(spark)
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    names = [f"L{n:02}" for n in range(12)]
+    lines = feed.lines_from_text(spark.createDataFrame([_delivery(n) for n in names], "file_name string, value string"))
+    manifest = spark.createDataFrame([], "file_name string, delivered_at timestamp")
+
+    def stop(name):
+        raise InterruptedError(name)
+
+    with pytest.raises(InterruptedError):
+        ingestion.ingest_incrementally(wh, lines, manifest, after_write=stop)
+    assert ingestion.ingest_incrementally(wh, lines, manifest) == 12
+    assert sorted(r[0] for r in ingestion.staged_units(wh).select("annonce_id").collect()) == names
+    assert len([p for p in (tmp_path / "wh").rglob("unit=*") if p.is_dir()]) == ingestion.STEPS
