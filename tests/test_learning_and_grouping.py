@@ -151,3 +151,10 @@ def test_links_reach_every_close_pair(spark, sf001):
     group = {r["node"]: r["component"] for r in connected_components(near_duplicate_links(clean)).collect()}
     assert close and all(group.get(a, a) == group.get(b, b) for a, b in close)
     assert len(group) == len({x for pair in close for x in pair})
+
+
+def test_components_leave_only_their_result_on_disk(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(similarity, "run_folder", lambda *_: str(tmp_path / "components"))
+    chain = spark.createDataFrame([(n, n + 1) for n in range(9)], "src long, dst long")
+    assert {r["component"] for r in similarity.connected_components(chain).collect()} == {0}
+    assert len(list((tmp_path / "components").iterdir())) == 1
