@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from immolake.config import ListingRules
 from immolake.functions import null_tokens
 from immolake.operators.cleaning import clean_unconformed, conform_clean
+from immolake.operators.star import broadcast_if_small
 from immolake.plans.pipelines import check_clean
 from immolake.session import shared_dir
 from immolake.sources.warehouse import Warehouse, new_run_id
@@ -29,12 +30,14 @@ def merge_late_records(wh: Warehouse, staged: DataFrame, late: Column, rules: Li
     try:
         ids = staged.filter(late).select(null_tokens(F.col("annonce_id"), rules.null_tokens).alias("annonce_id"))
         ids = ids.filter(F.col("annonce_id").isNotNull()).distinct().checkpoint()
-        candidate = clean_unconformed(staged.join(ids, "annonce_id", "left_semi"), rules).checkpoint()
+        # One extraction's ids go to the records and to the clean table, which are then not shuffled.
+        late_ids = broadcast_if_small(ids)
+        candidate = clean_unconformed(staged.join(late_ids, "annonce_id", "left_semi"), rules).checkpoint()
         check_clean(candidate)
         before = wh.read("clean", "cls_annonces")
         new = wh.conform(conform_clean(candidate), "clean", "cls_annonces")
-        old = before.join(ids, "annonce_id", "left_semi")
-        wh.reload(before.join(ids, "annonce_id", "left_anti").unionByName(new), "clean", "cls_annonces")
+        old = before.join(late_ids, "annonce_id", "left_semi")
+        wh.reload(before.join(late_ids, "annonce_id", "left_anti").unionByName(new), "clean", "cls_annonces")
         pairs = old.select("annonce_id", F.struct(*before.columns).alias("old")).join(
             new.select("annonce_id", F.struct(*before.columns).alias("new")), "annonce_id", "full_outer")
         changes = pairs.filter(~F.col("old").eqNullSafe(F.col("new"))).select(
