@@ -6,13 +6,14 @@ The records are made up for the test; each title says which rule the record exer
 from __future__ import annotations
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
 
 from immolake.config import LISTING_COLUMNS, rules_as_of
 from immolake.operators import growth, quality, reports, star
-from immolake.operators.cleaning import clean_listings, label_rows
+from immolake.operators.cleaning import clean_listings, clean_unconformed, label_rows
 from immolake.operators.measures import avg_price_per_m2
 from immolake.schemas import STAGING
 
@@ -90,6 +91,13 @@ def test_rejected_rows_stay_as_delivered(staged, rules):
     assert labelled.select(staged.columns).exceptAll(staged).isEmpty() and labelled.count() == staged.count()
 
 
+def test_measures_are_read_before_the_shuffle(staged, rules):
+    """Neither the text of a price nor that of a surface takes part in finding first copies."""
+    plan = clean_unconformed(staged, rules)._jdf.queryExecution().optimizedPlan().toString()
+    after, window, _ = plan.partition("Window [")
+    assert window and not re.search(r"\b(prix|surface)#", after)
+
+
 def test_star_dimensions_and_fact(spark, clean):
     dates = star.dim_date(clean)
     locations = star.dim_location(clean)
